@@ -46,3 +46,10 @@ def month_start(c) -> Column:
 def decade_start(c) -> Column:
     """First year of the half-open decade holding the date's year."""
     return (F.floor(F.year(_col(c)) / 10) * 10).cast("int")
+
+
+def utc_year(spark, c) -> Column:
+    """Calendar year of a timestamp in UTC, whatever the session time zone."""
+    session_tz = spark.conf.get("spark.sql.session.timeZone")
+    wall = F.convert_timezone(F.lit(session_tz), F.lit("UTC"), _col(c).cast("timestamp_ntz"))
+    return F.year(wall).cast("int")

@@ -1,7 +1,5 @@
 """Top-k, per-group winners, modes, extremes, rank and side-by-side compare."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +51,27 @@ def compare_sides(left: DataFrame, right: DataFrame, left_key: str, right_key: s
                            for c in left_measures + right_measures])
 
 
+def extreme_rows(df: DataFrame, value: str, tie_key: str, columns, which: str = "which") -> DataFrame:
+    """The rows with the lowest and with the highest non-NULL ``value``.
+
+    Ties go to the smallest ``tie_key`` (a numeric column).  Both winners come
+    from one global aggregation of ``min``/``max`` over structs, which
+    combines map-side: no sort and no shuffle of input rows.  No rows when
+    no value exists.
+    """
+    columns = list(columns)
+    payload = [F.col(c) for c in columns]
+    low = F.min(F.struct(F.col(value).alias("_v"), F.col(tie_key).alias("_t"), *payload))
+    high = F.max(F.struct(F.col(value).alias("_v"), (-F.col(tie_key)).alias("_t"), *payload))
+    picked = df.where(F.col(value).isNotNull()).agg(low.alias("_min"), high.alias("_max"))
+    both = F.array(F.struct(F.lit("min").alias(which), F.col("_min").alias("r")),
+                   F.struct(F.lit("max").alias(which), F.col("_max").alias("r")))
+    return (picked.where(F.col("_min").isNotNull())
+                  .select(F.explode(both).alias("e"))
+                  .select(F.col(f"e.{which}").alias(which),
+                          *[F.col(f"e.r.{c}").alias(c) for c in columns]))
+
+
 def dense_rank_by(df: DataFrame, order, name: str = "rank") -> DataFrame:
     """Rank without gaps; equal keys share a rank.
 

@@ -22,3 +22,18 @@ def ratio2(n: str, d: str) -> str:
 def pct_or_null(n: str, d: str) -> str:
     """As ``pct`` but NULL when nothing matches (n = 0)."""
     return f"(CASE WHEN ({n}) > 0 THEN {pct(n, d)} END)"
+
+
+def strip(x: str) -> str:
+    """SQL removing leading and trailing white space."""
+    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+
+
+def squish(x: str) -> str:
+    """SQL: stripped, inner white space runs collapsed to one space."""
+    return f"regexp_replace({strip(x)}, '\\s+', ' ', 'g')"
+
+
+def vehicle(x: str) -> str:
+    """SQL for the normalised vehicle name."""
+    return f"regexp_replace(lower({strip(x)}), '(\\pL) (\\pL)', '\\1-\\2', 'g')"
