@@ -77,12 +77,20 @@ def write_batch(df: DataFrame, version_path: str, batch: str) -> None:
     df.write.mode("overwrite").parquet(f"{version_path}/batch={batch}")
 
 
-def read_version(spark: SparkSession, version_path: str, schema=None) -> DataFrame:
-    """All batches of one version; the batch name is not a column."""
+def batches(spark: SparkSession, version_path: str):
+    """Names of the batches of a version."""
+    return sorted(n[len("batch="):] for n in _children(spark, version_path)
+                  if n.startswith("batch="))
+
+
+def read_version(spark: SparkSession, version_path: str, schema=None,
+                 exclude_batch: str = None) -> DataFrame:
+    """The batches of one version, optionally all but one; the batch is not a column."""
+    names = [b for b in batches(spark, version_path) if b != exclude_batch]
     reader = spark.read.option("basePath", version_path)
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(f"{version_path}/batch=*")
+    df = reader.parquet(*[f"{version_path}/batch={b}" for b in names])
     return df.drop("batch") if "batch" in df.columns else df
 
 
