@@ -14,7 +14,7 @@ from equilens.functions.text import strip
 # Texts that mean "no value" (compared ignoring case), besides the empty text.
 MISSING_TOKENS = ("NA", "N/A", "N.A.", "NULL")
 
-YEAR_FORMS = r"^([0-9]{4})(-01-01|\.0)?$|^01/01/([0-9]{4})$"
+YEAR_FORMS = r"^(?:([0-9]{4})(?:-01-01|\.0)?|01/01/([0-9]{4}))$"
 INTEGER_FORM = r"^[+-]?[0-9]+(\.0*)?$"
 SHARE_FORM = r"^[0-9]+(\.[0-9]{0,2})?%?$"
 
@@ -30,25 +30,26 @@ def _result(t, value):
 
 
 def parse_year(t: Column):
-    """A four-digit year alone or as Y-01-01, 01/01/Y or Y.0, as the date Y-01-01."""
-    digits = F.coalesce(F.nullif(F.regexp_extract(t, YEAR_FORMS, 1), F.lit("")),
-                        F.nullif(F.regexp_extract(t, YEAR_FORMS, 3), F.lit("")))
-    year = digits.cast("int")
-    value = F.when(t.rlike(YEAR_FORMS) & (year >= 1),
-                   F.make_date(year, F.lit(1), F.lit(1)))
+    """A four-digit year alone or as Y-01-01, 01/01/Y or Y.0, as the date Y-01-01.
+
+    Replacing an accepted form by its year leaves exactly four digits; any
+    other text stays as it was and is rejected by the digit test.
+    """
+    year_text = F.regexp_replace(t, YEAR_FORMS, "$1$2")
+    year = F.when(year_text.rlike(r"^[0-9]{4}$"), year_text.cast("int"))
+    value = F.when(year >= 1, F.make_date(year, F.lit(1), F.lit(1)))
     return _result(t, value)
 
 
 def parse_integer(t: Column, dtype: str):
     """Optional sign, digits, optionally '.' and zeros; must fit ``dtype``."""
-    whole = F.regexp_extract(t, r"^([+-]?[0-9]+)", 1)
-    value = F.when(t.rlike(INTEGER_FORM), whole.try_cast(dtype))
+    value = F.when(t.rlike(INTEGER_FORM), F.substring_index(t, ".", 1).try_cast(dtype))
     return _result(t, value)
 
 
 def parse_share(t: Column):
     """Digits, optionally '.' and up to two decimals and a trailing '%'; below 1000."""
-    number = F.regexp_replace(t, "%$", "").try_cast("decimal(38,2)")
+    number = F.rtrim(t, F.lit("%")).try_cast("decimal(38,2)")
     value = F.when(t.rlike(SHARE_FORM) & (number < 1000), number.cast("decimal(5,2)"))
     return _result(t, value)
 

@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space, and inner runs of it.
-_EDGE_SPACE = r"^\s+|\s+$"
+# The white-space characters trimmed from text: space, tab, line feed,
+# vertical tab, form feed, carriage return (what \s matches in a regex).
+WHITE_SPACE = " \t\n\x0b\f\r"
 _INNER_SPACE = r"\s+"
 
 
@@ -14,7 +15,7 @@ def _col(c) -> Column:
 
 def strip(c) -> Column:
     """Remove leading and trailing white space (tabs and newlines too)."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def squish(c) -> Column:

@@ -1,6 +1,8 @@
-"""Jobs for raw postings deliveries: parse with quarantine, and merge into clean postings.
+"""Jobs for raw postings deliveries: parse with quarantine, merge, and stream.
 
-Tables are written under the shared storage folder (see
+Parsed lines are written once, partitioned by ``status`` ('good' or
+'quarantine'); the typed rows and the quarantine are those two parts.
+Tables live under the shared storage folder (see
 ``equilens.jobs.preparation.table_location``).
 """
 
@@ -11,7 +13,7 @@ from equilens.jobs.common import input_namespace
 from equilens.jobs.preparation import prepare_postings, table_location
 from equilens.plans import deliveries
 from equilens.schemas import POSTING_LINES, POSTING_NAMES
-from equilens.sources.delivery_lines import failed_lines, good_rows, parse_delivery_lines
+from equilens.sources.delivery_lines import GOOD, parse_delivery_lines, with_status
 from equilens.sources.publish import (
     current_version_path,
     path_exists,
@@ -32,19 +34,18 @@ def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_posting_lines(spark: SparkSession, tables_dir: str, root: str = None) -> DataFrame:
-    """Parse delivery lines into typed postings; failing lines go to a quarantine table.
+    """Parse delivery lines into typed postings; failing lines go to a quarantine.
 
-    Publishes the good lines as typed rows and the failing lines (source
-    file, line id, failed fields and whatever did parse) as the quarantine,
-    then returns every line: line_id, the 19 typed fields, failed_columns.
+    One pass writes every parsed line (source file, line id, typed fields,
+    failed fields) partitioned by status: ``status=good`` holds the typed
+    rows and ``status=quarantine`` the lines with a failed field.  Returns
+    every line: line_id, the 19 typed fields and failed_columns.
     """
-    parsed = parse_delivery_lines(read_lines(spark, tables_dir), keep=("line_id", "source_file"))
-    good = publish_table(parsed.where(F.size("failed_columns") == 0),
-                         table_location(spark, tables_dir, "posting_lines_typed", root))
-    bad = publish_table(failed_lines(parsed),
-                        table_location(spark, tables_dir, "posting_lines_quarantine", root))
-    return (read_version(spark, good).select(*PARSED_COLUMNS)
-            .unionByName(read_version(spark, bad).select(*PARSED_COLUMNS)))
+    parsed = with_status(parse_delivery_lines(read_lines(spark, tables_dir),
+                                              keep=("line_id", "source_file")))
+    version = publish_table(parsed, table_location(spark, tables_dir, "posting_lines_parsed", root),
+                            partition_by=("status",))
+    return read_version(spark, version).select(*PARSED_COLUMNS)
 
 
 def _batch_name(files: DataFrame) -> str:
@@ -59,12 +60,13 @@ def _batch_name(files: DataFrame) -> str:
 def merge_posting_lines(spark: SparkSession, tables_dir: str, root: str = None) -> DataFrame:
     """Add newly delivered good lines to the published clean postings, once.
 
-    Files already recorded in the load log are skipped, so a rerun changes
-    nothing.  The new files' rows go into a batch whose name depends only on
-    the set of files; a rerun after a stop rewrites that same batch and
-    compares against every other batch, so nothing is lost or doubled.  The
-    load log is written after the batch.  Returns the clean postings after
-    the merge.
+    Files already in the load log are skipped, so a rerun changes nothing.
+    The new files' lines are parsed into ``_incoming/batch=<name>``, where
+    the name depends only on the set of files, and their good rows not yet
+    held go into the clean table's batch of the same name.  A rerun after a
+    stop rewrites that same batch and compares against every other batch,
+    so nothing is lost or doubled.  The load log is written last.  Returns
+    the clean postings after the merge.
     """
     location = table_location(spark, tables_dir, "clean_postings", root)
     version = current_version_path(spark, location)
@@ -79,10 +81,12 @@ def merge_posting_lines(spark: SparkSession, tables_dir: str, root: str = None)
     files = lines.select("source_file").distinct()
     batch = _batch_name(files)
     if batch is not None:
-        incoming = good_rows(parse_delivery_lines(lines)).distinct()
-        incoming_rows = incoming.count()
+        staged = f"{version}/_incoming/batch={batch}"
+        with_status(parse_delivery_lines(lines)).write.mode("overwrite") \
+            .partitionBy("status").parquet(staged)
+        incoming = spark.read.parquet(f"{staged}/status={GOOD}").select(*POSTING_NAMES).distinct()
         held = deliveries.as_delivered(read_version(spark, version, exclude_batch=batch))
-        new_rows = deliveries.rows_not_held(incoming, held, incoming_rows)
+        new_rows = deliveries.rows_not_held(incoming, held, incoming.count())
         write_batch(deliveries.with_lineage(new_rows), version, batch)
         (files.withColumn("batch", F.lit(batch))
               .withColumn("loaded_at", F.current_timestamp())
@@ -90,6 +94,16 @@ def merge_posting_lines(spark: SparkSession, tables_dir: str, root: str = None)
     return read_version(spark, version).select(*POSTING_NAMES)
 
 
+def delivery_files(tables_dir: str) -> str:
+    """Pattern of the delivery files in a folder: the table and later drops beside it.
+
+    A streaming file source needs a folder or a pattern; files matching
+    ``posting_lines*.parquet`` (files or folders of part files) are picked up
+    in order of arrival.
+    """
+    return f"{tables_dir.rstrip('/')}/posting_lines*.parquet"
+
+
 def stream_posting_lines(spark: SparkSession, tables_dir: str, root: str = None) -> DataFrame:
     """Ingest delivery lines as a stream; each distinct good posting kept once.
 
@@ -99,13 +113,3 @@ def stream_posting_lines(spark: SparkSession, tables_dir: str, root: str = None)
     """
     folder = f"{storage_root(spark, root)}/streams/{input_namespace(tables_dir)}/posting_lines"
     return run_delivery_stream(spark, delivery_files(tables_dir), folder)
-
-
-def delivery_files(tables_dir: str) -> str:
-    """Pattern of the delivery files in a folder: the table and later drops beside it.
-
-    A streaming file source needs a folder or a pattern; files matching
-    ``posting_lines*.parquet`` (files or folders of part files) are picked up
-    in order of arrival.
-    """
-    return f"{tables_dir.rstrip('/')}/posting_lines*.parquet"

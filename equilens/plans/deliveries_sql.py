@@ -15,19 +15,19 @@ _TOKENS = ", ".join(f"'{t}'" for t in MISSING_TOKENS)
 def _typed(name, dtype):
     t = f"t_{name}"
     if name == "report_year":
-        year = (f"TRY_CAST(coalesce(nullif(regexp_extract({t}, '{YEAR_FORMS}', 1), ''), "
-                f"nullif(regexp_extract({t}, '{YEAR_FORMS}', 3), '')) AS INT)")
-        return (f"CASE WHEN regexp_matches({t}, '{YEAR_FORMS}') AND {year} >= 1 "
-                f"THEN make_date({year}, 1, 1) END")
+        year_text = f"regexp_replace({t}, '{YEAR_FORMS}', '\\1\\2')"
+        return (f"CASE WHEN regexp_matches({year_text}, '^[0-9]{{4}}$') "
+                f"AND CAST({year_text} AS INT) >= 1 "
+                f"THEN make_date(CAST({year_text} AS INT), 1, 1) END")
     if name == "female_parliament_share":
-        number = f"TRY_CAST(regexp_replace({t}, '%$', '') AS DECIMAL(38,2))"
+        number = f"TRY_CAST(rtrim({t}, '%') AS DECIMAL(38,2))"
         return (f"CASE WHEN regexp_matches({t}, '{SHARE_FORM}') AND {number} < 1000 "
                 f"THEN CAST({number} AS DECIMAL(5,2)) END")
     if name in TEXT_LIMITS:
         return f"CASE WHEN length({t}) <= {TEXT_LIMITS[name]} THEN {t} END"
     sql_type = {"smallint": "SMALLINT", "int": "INTEGER"}[dtype.simpleString()]
     return (f"CASE WHEN regexp_matches({t}, '{INTEGER_FORM}') "
-            f"THEN TRY_CAST(regexp_extract({t}, '^([+-]?[0-9]+)', 1) AS {sql_type}) END")
+            f"THEN TRY_CAST(split_part({t}, '.', 1) AS {sql_type}) END")
 
 
 _TRIMMED = ",\n         ".join(

@@ -24,9 +24,12 @@ def pct_or_null(n: str, d: str) -> str:
     return f"(CASE WHEN ({n}) > 0 THEN {pct(n, d)} END)"
 
 
+WHITE_SPACE = "(' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+
+
 def strip(x: str) -> str:
     """SQL removing leading and trailing white space."""
-    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+    return f"trim({x}, {WHITE_SPACE})"
 
 
 def squish(x: str) -> str:

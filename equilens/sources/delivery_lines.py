@@ -37,21 +37,38 @@ def parse_delivery_lines(lines: DataFrame, keep=("line_id",)) -> DataFrame:
     """Typed postings per line, plus ``failed_columns`` (sorted, empty if none).
 
     ``keep`` lists line columns carried through in front of the typed fields.
+    The work is staged: each field is trimmed once, then typed once, then the
+    failures are gathered, so no rule repeats another's string work.
     """
-    typed, failures = [], []
+    keep = list(keep)
+    trimmed = lines.select(*keep, *[parsing.cleaned(n).alias(n) for n in POSTING_NAMES])
+    typed_cols, flags = [], []
     for name, dtype in POSTING_COLUMNS:
-        value, failed = _rule(name, dtype, parsing.cleaned(name))
-        typed.append(value.cast(dtype).alias(name))
-        failures.append(F.when(failed, F.lit(name)))
-    failed_columns = F.array_sort(F.array_compact(F.array(*failures)))
-    return lines.select(*keep, *typed, failed_columns.alias("failed_columns"))
+        value, failed = _rule(name, dtype, F.col(name))
+        typed_cols.append(value.cast(dtype).alias(name))
+        flags.append(failed.alias(f"_failed_{name}"))
+    typed = trimmed.select(*keep, *typed_cols, *[
+        F.col(n).isNotNull().alias(f"_text_{n}") for n in POSTING_NAMES])
+    # Names in sorted order joined with commas (NULLs skipped), then split:
+    # a sorted list without higher-order functions, so it stays in codegen.
+    failures = [F.when(F.col(f"_text_{n}") & F.col(n).isNull(), F.lit(n))
+                for n in sorted(POSTING_NAMES)]
+    joined = F.concat_ws(",", *failures)
+    failed_columns = F.when(joined == "", F.array().cast("array<string>")).otherwise(
+        F.split(joined, ","))
+    return typed.select(*keep, *POSTING_NAMES, failed_columns.alias("failed_columns"))
 
 
-def good_rows(parsed: DataFrame) -> DataFrame:
-    """Typed postings of lines with no failed field."""
-    return parsed.where(F.size("failed_columns") == 0).select(*POSTING_NAMES)
+def with_status(parsed: DataFrame) -> DataFrame:
+    """Tag each parsed line 'good' or 'quarantine'.
+
+    Jobs write parsed lines partitioned by this column and read each part
+    back, instead of filtering on ``failed_columns`` directly: a filter would
+    be pushed below the parsing and repeat all of its string work.
+    """
+    status = F.when(F.size("failed_columns") == 0, F.lit(GOOD)).otherwise(F.lit(QUARANTINE))
+    return parsed.withColumn("status", status)
 
 
-def failed_lines(parsed: DataFrame) -> DataFrame:
-    """Lines with at least one failed field, for the quarantine."""
-    return parsed.where(F.size("failed_columns") > 0)
+GOOD = "good"
+QUARANTINE = "quarantine"

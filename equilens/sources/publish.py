@@ -54,7 +54,8 @@ def current_version_path(spark: SparkSession, location: str):
     return f"{location}/v={versions[-1]}" if versions else None
 
 
-def publish_table(df: DataFrame, location: str, batch: str = BASE_BATCH) -> str:
+def publish_table(df: DataFrame, location: str, batch: str = BASE_BATCH,
+                  partition_by=()) -> str:
     """Write ``df`` as a new version of the table at ``location``.
 
     The rows go to ``<location>/v=<new>/batch=<batch>``.  The version becomes
@@ -62,7 +63,8 @@ def publish_table(df: DataFrame, location: str, batch: str = BASE_BATCH) -> str:
     serving readers until then.  Returns the new version's folder.
     """
     version_path = f"{location}/v={new_version()}"
-    df.write.mode("errorifexists").parquet(f"{version_path}/batch={batch}")
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(
+        f"{version_path}/batch={batch}")
     _touch_success(df.sparkSession, version_path)
     return version_path
 

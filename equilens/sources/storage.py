@@ -10,13 +10,19 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_dir(spark: SparkSession):
-    """The session's checkpoint folder, or None when none is configured."""
-    try:
-        found = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        found = None
+    """The shared checkpoint folder, or None when none is configured.
+
+    The configured ``spark.checkpoint.dir`` comes first: it is the same for
+    every application, so tables and stream checkpoints written under it
+    outlive one run.  The context's folder (which Spark suffixes with a
+    per-application id) is the fallback.
+    """
+    found = spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
+        try:
+            found = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            found = None
     return found or None
 
 
