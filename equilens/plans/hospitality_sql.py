@@ -1,6 +1,6 @@
 """Reference SQL for the hospitality reports, one constant per report."""
 
-from equilens.plans.sql_text import pct, ratio2, squish, strip, vehicle
+from equilens.plans.sql_text import char_levenshtein, pct, ratio2, squish, strip, vehicle
 
 _V = vehicle("vehicle")
 
@@ -29,8 +29,8 @@ WITH v AS (SELECT home_city, count(*) AS guests, lower({squish('home_city')}) AS
            WHERE home_city IS NOT NULL AND {strip('home_city')} <> ''
              AND home_city NOT IN (SELECT town_name FROM towns)
            GROUP BY home_city),
-d AS (SELECT v.v, t.town_name, levenshtein(v.v, lower(t.town_name)) AS distance
-      FROM (SELECT DISTINCT v FROM v) v CROSS JOIN (SELECT DISTINCT town_name FROM towns) t),
+d AS (SELECT v, town_name, {char_levenshtein('v', 'k')} AS distance
+      FROM (SELECT DISTINCT v FROM v) CROSS JOIN (SELECT DISTINCT town_name, lower(town_name) AS k FROM towns)),
 b AS (SELECT v, town_name, distance,
              row_number() OVER (PARTITION BY v ORDER BY distance, town_name) AS rn
       FROM d WHERE distance <= 2)

@@ -40,3 +40,16 @@ def squish(x: str) -> str:
 def vehicle(x: str) -> str:
     """SQL for the normalised vehicle name."""
     return f"regexp_replace(lower({strip(x)}), '(\\pL) (\\pL)', '\\1-\\2', 'g')"
+
+
+def char_levenshtein(a: str, b: str) -> str:
+    """SQL edit distance counted in characters (DuckDB's levenshtein counts bytes).
+
+    One dynamic-programming row per character of ``a``, each built left to
+    right over the characters of ``b``.
+    """
+    return (f"list_reduce(string_split({a}, ''), lambda prev, ca: "
+            f"list_reduce(range(1, length({b}) + 1), lambda cur, j: "
+            f"list_append(cur, least(prev[j + 1] + 1, cur[-1] + 1, "
+            f"prev[j] + CASE WHEN ca = {b}[j] THEN 0 ELSE 1 END)), [prev[1] + 1]), "
+            f"range(0, length({b}) + 1))[-1]")
