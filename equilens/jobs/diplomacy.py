@@ -196,6 +196,11 @@ def audit_posting_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diplomacy.audit_posting_codes(clean_postings(spark, tables_dir))
 
 
+def audit_posting_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean postings breaking NOT NULL or field-length rules, counted per rule and column."""
+    return diplomacy.audit_posting_constraints(clean_postings(spark, tables_dir))
+
+
 def posting_dedup_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw row count and distinct row count of the postings, in one row."""
     return diplomacy.dedup_counts(read_table(spark, tables_dir, "postings"))

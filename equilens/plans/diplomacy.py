@@ -21,7 +21,13 @@ from equilens.functions.dates import decade_start
 from equilens.functions.exact import percent
 from equilens.operators.aggregates import mean_by, unique_by_interval
 from equilens.operators.codebooks import decode, decode_keep_unmatched
-from equilens.operators.quality import audit_codes, deduplicate, fill_unknown, reconcile_counts
+from equilens.operators.quality import (
+    audit_codes,
+    check_constraints,
+    deduplicate,
+    fill_unknown,
+    reconcile_counts,
+)
 from equilens.operators.ranking import most_frequent, top_k, top_per_group, compare_sides
 from equilens.operators.shares import distribution, gap_by, share_by, share_by_tier, share_pivot
 from equilens.operators.trends import period_change, trend_drops
@@ -446,6 +452,26 @@ def audit_posting_codes(p: DataFrame) -> DataFrame:
     return audit_codes(p, LISTED_CODES).orderBy("column_name", F.col("code").asc_nulls_first())
 
 
+# Fields every analysis groups or labels by; a NULL there drops or blanks rows.
+REQUIRED_FIELDS = ("report_year", "country_sender", "receiver_country", "gender", "title",
+                   "sender_region", "receiver_region", "country_code_sender",
+                   "country_code_receiver")
+
+# Longest text per field: three-letter codes and country names up to 80 characters.
+FIELD_LENGTHS = {"alpha3_code_sender": 3, "alpha3_code_receiver": 3,
+                 "country_sender": 80, "receiver_country": 80}
+
+
+def audit_posting_constraints(p: DataFrame) -> DataFrame:
+    """Rows of clean postings breaking a NOT NULL or length rule, per rule and column.
+
+    Every rule is listed, with 0 when it holds; all counts come from one
+    aggregation over the table.
+    """
+    return (check_constraints(p, not_null=REQUIRED_FIELDS, max_length=FIELD_LENGTHS)
+            .orderBy("rule", "column"))
+
+
 def _side(side):
     prefix = {"sender": ("country_code_sender", "country_sender", "alpha3_code_sender",
                          "cow_code_sender", "sender_region"),
