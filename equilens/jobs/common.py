@@ -17,7 +17,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from equilens.plans import diplomacy
+from equilens.operators.quality import deduplicate
+from equilens.plans import deliveries
+from equilens.schemas import POSTING_NAMES
 from equilens.sources.storage import checkpoint_dir, storage_root
 from equilens.sources.tables import read_table
 
@@ -59,7 +61,18 @@ def materialised(spark: SparkSession, tables_dir: str, name: str, build) -> Data
     return spark.read.parquet(path)
 
 
+def clean_postings_with_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean postings plus the gender as delivered (before the fill).
+
+    This is the one de-duplication of the raw postings per application: the
+    reports, the published clean table and the row reconciliation all read it.
+    """
+    return materialised(
+        spark, tables_dir, "clean_postings",
+        lambda: deliveries.with_lineage(
+            deduplicate(read_table(spark, tables_dir, "postings").select(*POSTING_NAMES))))
+
+
 def clean_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean postings of ``tables_dir`` (duplicates removed, gender filled)."""
-    return materialised(spark, tables_dir, "clean_postings",
-                        lambda: diplomacy.prepare(read_table(spark, tables_dir, "postings")))
+    return clean_postings_with_lineage(spark, tables_dir).select(*POSTING_NAMES)

@@ -203,7 +203,8 @@ def audit_posting_constraints(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def posting_dedup_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw row count and distinct row count of the postings, in one row."""
-    return diplomacy.dedup_counts(read_table(spark, tables_dir, "postings"))
+    return diplomacy.dedup_counts(read_table(spark, tables_dir, "postings"),
+                                  clean_postings(spark, tables_dir))
 
 
 def preview_postings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,13 +21,21 @@ def fill_unknown(df: DataFrame, column: str, code=99) -> DataFrame:
     return df.withColumn(column, F.coalesce(F.col(column), F.lit(code).cast(dtype)))
 
 
-def reconcile_counts(raw: DataFrame) -> DataFrame:
+def reconcile_counts(raw: DataFrame, clean: DataFrame = None) -> DataFrame:
     """One row: ``raw_record_count`` and ``clean_record_count`` (distinct rows).
 
-    Both counts come from one aggregation over all columns, so the table is
-    shuffled once and no join of the two counts is needed.  An empty table
-    gives (0, 0).
+    With ``clean`` (the de-duplicated table, already at hand) both tables are
+    only counted: a union of per-row markers summed in one global aggregate,
+    with no shuffle of either table.  Without it, both counts come from one
+    aggregation over all columns of ``raw``, which shuffles it once.  An
+    empty table gives (0, 0).
     """
+    if clean is not None:
+        marks = (raw.select(F.lit(1).alias("_raw"), F.lit(0).alias("_clean"))
+                    .unionByName(clean.select(F.lit(0).alias("_raw"), F.lit(1).alias("_clean"))))
+        return marks.agg(
+            F.coalesce(F.sum("_raw"), F.lit(0)).cast("long").alias("raw_record_count"),
+            F.coalesce(F.sum("_clean"), F.lit(0)).cast("long").alias("clean_record_count"))
     groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_rows"))
     return groups.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("raw_record_count"),

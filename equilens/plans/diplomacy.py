@@ -71,9 +71,13 @@ def prepare(raw: DataFrame) -> DataFrame:
     return fill_unknown(deduplicate(raw.select(*POSTING_NAMES)), "gender", UNKNOWN_GENDER)
 
 
-def dedup_counts(raw: DataFrame) -> DataFrame:
-    """Row counts before and after removing whole-row duplicates."""
-    return reconcile_counts(raw.select(*POSTING_NAMES))
+def dedup_counts(raw: DataFrame, clean: DataFrame = None) -> DataFrame:
+    """Row counts before and after removing whole-row duplicates.
+
+    Pass the already de-duplicated ``clean`` table to count it instead of
+    grouping the raw table again.
+    """
+    return reconcile_counts(raw.select(*POSTING_NAMES), clean)
 
 
 def preview(raw: DataFrame, n: int = 10) -> DataFrame:
