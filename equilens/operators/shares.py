@@ -91,14 +91,17 @@ def share_pivot(df: DataFrame, keys, column: str, categories: dict, predicate,
 
 
 def distribution(df: DataFrame, within, category, count: str = "total",
-                 share: str = "share") -> DataFrame:
+                 share: str = "share", weight: str = None) -> DataFrame:
     """Rows per (``within``, ``category``) and their share of the ``within`` total.
 
-    The window runs over the aggregated rows only, never over input rows.
+    With ``weight``, each input row stands for that many rows (a count from
+    an earlier aggregation).  The window runs over the aggregated rows only,
+    never over input rows.
     """
     within = list(within)
     category = [category] if isinstance(category, str) else list(category)
-    counted = df.groupBy(*within, *category).agg(F.count(F.lit(1)).alias(count))
+    measure = F.count(F.lit(1)) if weight is None else F.sum(weight).cast("long")
+    counted = df.groupBy(*within, *category).agg(measure.alias(count))
     window = Window.partitionBy(*within) if within else Window.partitionBy(F.lit(0))
     return counted.withColumn(share, percent(F.col(count), F.sum(count).over(window)))
 

@@ -123,14 +123,20 @@ def guests_renting_bike_and_scooter(rentals: DataFrame) -> DataFrame:
 
 
 def rental_pivot(rentals: DataFrame, towns: DataFrame, vehicles=VEHICLES) -> DataFrame:
-    """Rentals and spend per town region and UTC year, one column pair per vehicle."""
+    """Rentals and spend per town region and UTC year, one column pair per vehicle.
+
+    Rentals are first totalled per town, year and vehicle, so the join to the
+    towns sees one row per such group rather than one per rental.
+    """
     spark = rentals.sparkSession
-    placed = (rentals.where(F.col("spend").isNotNull())
-                     .join(towns.select("town_id", "region_name"), "town_id", "inner")
-                     .select("region_name", utc_year(spark, "rented_at").alias("year"),
-                             _vehicle().alias("_v"), "spend"))
-    counts = [F.count_if(F.col("_v") == v).alias(f"{v.replace('-', '_')}_rentals") for v in vehicles]
-    spends = [F.sum(F.when(F.col("_v") == v, F.col("spend"))).cast("decimal(22,2)")
+    per_town = (rentals.where(F.col("spend").isNotNull() & F.col("town_id").isNotNull())
+                       .groupBy("town_id", utc_year(spark, "rented_at").alias("year"),
+                                _vehicle().alias("_v"))
+                       .agg(F.count(F.lit(1)).alias("_n"), F.sum("spend").alias("_spend")))
+    placed = per_town.join(towns.select("town_id", "region_name"), "town_id", "inner")
+    counts = [F.coalesce(F.sum(F.when(F.col("_v") == v, F.col("_n"))), F.lit(0)).cast("long")
+              .alias(f"{v.replace('-', '_')}_rentals") for v in vehicles]
+    spends = [F.sum(F.when(F.col("_v") == v, F.col("_spend"))).cast("decimal(22,2)")
               .alias(f"{v.replace('-', '_')}_spend") for v in vehicles]
     return placed.groupBy("region_name", "year").agg(*counts, *spends).orderBy("region_name", "year")
 
@@ -168,10 +174,18 @@ def town_eco_rank(ratings: DataFrame, towns: DataFrame) -> DataFrame:
 
 
 def transport_mix(rentals: DataFrame, towns: DataFrame) -> DataFrame:
-    """Rentals per town region and vehicle, the share of the region, low-impact flag."""
-    placed = (rentals.join(towns.select("town_id", "region_name"), "town_id", "inner")
-                     .select("region_name", _vehicle().alias("vehicle")))
-    mix = distribution(placed, ["region_name"], "vehicle", count="rentals", share="share")
+    """Rentals per town region and vehicle, the share of the region, low-impact flag.
+
+    Rentals are counted per town and vehicle before the join to the towns, so
+    a town holding most rentals is collapsed map-side and the join sees one
+    row per (town, vehicle).
+    """
+    per_town = (rentals.where(F.col("town_id").isNotNull())
+                       .groupBy("town_id", _vehicle().alias("vehicle"))
+                       .agg(F.count(F.lit(1)).alias("_rentals")))
+    placed = per_town.join(towns.select("town_id", "region_name"), "town_id", "inner")
+    mix = distribution(placed, ["region_name"], "vehicle", count="rentals", share="share",
+                       weight="_rentals")
     return (mix.withColumn("low_impact", F.coalesce(F.col("vehicle").isin(list(LOW_IMPACT)),
                                                     F.lit(False)))
                .orderBy("region_name", F.col("rentals").desc()))
