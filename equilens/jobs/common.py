@@ -55,7 +55,9 @@ def materialised(spark: SparkSession, tables_dir: str, name: str, build) -> Data
     with _LOCK:
         path = _MATERIALISED.get(key)
         if path is None:
-            path = f"{session_folder(spark, tables_dir)}/{name}"
+            # A fresh folder per attempt: a write that failed part-way never
+            # blocks or mixes with the next attempt.
+            path = f"{session_folder(spark, tables_dir)}/{name}-{uuid.uuid4().hex[:8]}"
             build().write.mode("errorifexists").parquet(path)
             _MATERIALISED[key] = path
     return spark.read.parquet(path)

@@ -116,6 +116,17 @@ def female_share_by_receiver_region_ffp(spark: SparkSession, tables_dir: str) ->
     return diplomacy.female_share_by_receiver_region_ffp(clean_postings(spark, tables_dir))
 
 
+def middle_east_gap_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly shares and gender gap of postings sent from the Middle East."""
+    return diplomacy.region_gap_by_year(clean_postings(spark, tables_dir), regions=("Middle East",))
+
+
+def nordic_gap_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly shares and gender gap of postings sent from the Nordic countries."""
+    return diplomacy.region_gap_by_year(clean_postings(spark, tables_dir),
+                                        regions=("Nordic countries",))
+
+
 def region_gap_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly shares and gender gap of the Middle East and the Nordic countries as senders."""
     return diplomacy.region_gap_by_year(clean_postings(spark, tables_dir))
@@ -166,6 +177,26 @@ def female_share_by_title_year(spark: SparkSession, tables_dir: str) -> DataFram
     return diplomacy.female_share_by_title_year(clean_postings(spark, tables_dir))
 
 
+def female_ambassador_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Female share of ambassadors (title 3) per report year."""
+    return diplomacy.female_share_for_title_by_year(clean_postings(spark, tables_dir), 3)
+
+
+def female_acting_ambassador_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Female share of acting ambassadors (title 97) per report year."""
+    return diplomacy.female_share_for_title_by_year(clean_postings(spark, tables_dir), 97)
+
+
+def female_minister_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Female share of ministers and internuncios (title 2) per report year."""
+    return diplomacy.female_share_for_title_by_year(clean_postings(spark, tables_dir), 2)
+
+
+def female_charge_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Female share of chargés d'affaires (title 1) per report year."""
+    return diplomacy.female_share_for_title_by_year(clean_postings(spark, tables_dir), 1)
+
+
 def female_share_by_rank_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Female share per year for ambassadors, acting ambassadors, ministers and chargés d'affaires."""
     return diplomacy.female_share_by_rank_year(clean_postings(spark, tables_dir))

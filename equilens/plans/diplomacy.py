@@ -389,6 +389,11 @@ def female_share_by_rank_year(p: DataFrame) -> DataFrame:
     return _title_year_share(p, codes=(3, 97, 2, 1), order_by_code=True)
 
 
+def female_share_for_title_by_year(p: DataFrame, code: int) -> DataFrame:
+    """The female share per year for one diplomatic title code."""
+    return _title_year_share(p, codes=(code,), order_by_code=True)
+
+
 # Output column per title code for the rank pivot.
 TITLE_PIVOT_COLUMNS = {
     "percent_female_ambassador": 3,
