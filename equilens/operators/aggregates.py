@@ -90,7 +90,10 @@ def unique_by_interval(df: DataFrame, interval, identity, rows: str = "rows",
     by (interval, tuple), so one busy interval does not land in one task.
     """
     tuple_col = F.struct(*[F.col(c) for c in identity])
-    distinct = (F.approx_count_distinct(tuple_col, rsd=relative_sd).cast("double") if approx
+    # The sketch is fed a 64-bit hash of the tuple (defined for NULL fields
+    # too) rather than a struct built per row.
+    distinct = (F.approx_count_distinct(F.xxhash64(*[F.col(c) for c in identity]),
+                                        rsd=relative_sd).cast("double") if approx
                 else F.count_distinct(tuple_col))
     return (df.withColumn("_interval", interval)
               .groupBy("_interval")
