@@ -8,8 +8,9 @@ NULL there and names the field in ``failed_columns``.  Parsing is a pure
 projection, so it runs inside whole-stage code generation with no shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from equilens.functions import parsing
 from equilens.schemas import POSTING_COLUMNS, POSTING_NAMES
@@ -59,6 +60,26 @@ def parse_delivery_lines(lines: DataFrame, keep=("line_id",)) -> DataFrame:
     return typed.select(*keep, *POSTING_NAMES, failed_columns.alias("failed_columns"))
 
 
+def read_delivery_csv(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Delivery lines from CSV files whose columns are the 19 posting fields.
+
+    Every field is read as text, so nothing is lost to a failed cast before
+    parsing; the header row is skipped and fields match by position.  Each
+    line carries its file (``source_file``), the file's modification time
+    (``received_at``) and a ``line_id`` unique within the load.  ``options``
+    go to the CSV reader (for example ``sep`` or ``encoding``).
+    """
+    text = StructType([StructField(n, StringType()) for n in POSTING_NAMES])
+    reader = spark.read.schema(text).option("header", "true").option("mode", "PERMISSIVE")
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    lines = reader.csv(path)
+    return lines.select(F.monotonically_increasing_id().alias("line_id"),
+                        F.col("_metadata.file_path").alias("source_file"),
+                        F.col("_metadata.file_modification_time").alias("received_at"),
+                        *POSTING_NAMES)
+
+
 def with_status(parsed: DataFrame) -> DataFrame:
     """Tag each parsed line 'good' or 'quarantine'.
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from equilens.jobs import deliveries
 from equilens.plans import deliveries_sql
 from equilens.schemas import POSTING_LINES, POSTING_NAMES
-from equilens.sources.delivery_lines import parse_delivery_lines
+from equilens.sources.delivery_lines import parse_delivery_lines, read_delivery_csv
 from equilens.streaming.delivery_stream import read_stream_quarantine, run_delivery_stream
 from tests.compare import assert_same, duck_connection, spark_rows
 
@@ -95,3 +95,22 @@ def test_stream_resumes_and_counts_late_files_once(spark, sf0001, tmp_path):
                                                           POSTING_LINES)) \
         .where("size(failed_columns) > 0").count()
     assert read_stream_quarantine(spark, folder).count() == failing + repeated
+
+
+def test_csv_deliveries_parse_like_table_lines(spark, tmp_path):
+    # A made-up CSV delivery: one clean line, one with a bad year, one with blanks.
+    header = ",".join(POSTING_NAMES)
+    good = ",".join(GOOD_FIELDS[n] for n in POSTING_NAMES)
+    bad_year = good.replace("2015", "19x5", 1)
+    blanks = ",".join("" if n in ("gender", "title") else GOOD_FIELDS[n] for n in POSTING_NAMES)
+    (tmp_path / "delivery.csv").write_text("\n".join([header, good, bad_year, blanks]) + "\n")
+    lines = read_delivery_csv(spark, str(tmp_path / "delivery.csv"))
+    assert lines.count() == 3
+    assert lines.select("line_id").distinct().count() == 3
+    parsed = {(r["report_year"], r["gender"], tuple(r["failed_columns"]))
+              for r in parse_delivery_lines(lines).collect()}
+    assert parsed == {
+        (datetime.date(2015, 1, 1), 0, ()),
+        (None, 0, ("report_year",)),
+        (datetime.date(2015, 1, 1), None, ()),
+    }
