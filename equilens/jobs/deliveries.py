@@ -65,8 +65,10 @@ def merge_posting_lines(spark: SparkSession, tables_dir: str, root: str = None)
     the name depends only on the set of files, and their good rows not yet
     held go into the clean table's batch of the same name.  A rerun after a
     stop rewrites that same batch and compares against every other batch,
-    so nothing is lost or doubled.  The load log is written last.  Returns
-    the clean postings after the merge.
+    so nothing is lost or doubled.  The load log is written last.  Only
+    held rows of the delivered report years are read for the comparison
+    (the years are a small bounded set; see ``within_years``).  Returns the
+    clean postings after the merge.
     """
     location = table_location(spark, tables_dir, "clean_postings", root)
     version = current_version_path(spark, location)
@@ -85,9 +87,11 @@ def merge_posting_lines(spark: SparkSession, tables_dir: str, root: str = None)
         with_status(parse_delivery_lines(lines)).write.mode("overwrite") \
             .partitionBy("status").parquet(staged)
         incoming = spark.read.parquet(f"{staged}/status={GOOD}").select(*POSTING_NAMES).distinct()
-        held = deliveries.as_delivered(read_version(spark, version, exclude_batch=batch))
+        years = [r[0] for r in incoming.select("report_year").distinct().collect()]
+        held = deliveries.within_years(
+            deliveries.as_delivered(read_version(spark, version, exclude_batch=batch)), years)
         new_rows = deliveries.rows_not_held(incoming, held, incoming.count())
-        write_batch(deliveries.with_lineage(new_rows), version, batch)
+        write_batch(deliveries.by_year(deliveries.with_lineage(new_rows)), version, batch)
         (files.withColumn("batch", F.lit(batch))
               .withColumn("loaded_at", F.current_timestamp())
               .write.mode("overwrite").parquet(f"{log_path}/batch={batch}"))

@@ -39,6 +39,27 @@ def _same_row(left: DataFrame, right: DataFrame):
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in POSTING_NAMES])
 
 
+def within_years(held: DataFrame, years) -> DataFrame:
+    """Held rows whose ``report_year`` is one of ``years`` (``None`` stands for NULL).
+
+    Only those can equal an incoming row of the same years, so the filter is
+    exact.  It reaches the Parquet scan, and the clean table is written
+    sorted by year within each file, so row groups of other years are
+    skipped.  ``years`` are the distinct years of a delivery: parsed years
+    have four digits, so there are at most 10 000 of them.
+    """
+    known = [y for y in years if y is not None]
+    keep = F.col("report_year").isin(known) if known else F.lit(False)
+    if len(known) < len(years):
+        keep = keep | F.col("report_year").isNull()
+    return held.where(keep)
+
+
+def by_year(clean: DataFrame) -> DataFrame:
+    """Rows sorted by report year within each output file (no shuffle)."""
+    return clean.sortWithinPartitions("report_year")
+
+
 def rows_not_held(incoming: DataFrame, held: DataFrame, incoming_rows: int) -> DataFrame:
     """Distinct ``incoming`` rows that ``held`` does not contain (NULL equal to NULL).
 
