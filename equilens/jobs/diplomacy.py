@@ -260,6 +260,11 @@ def unique_postings_by_interval(spark: SparkSession, tables_dir: str) -> DataFra
     return diplomacy.unique_postings_by_interval(clean_postings(spark, tables_dir))
 
 
+def female_share_by_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings and female and male shares per decade."""
+    return diplomacy.female_share_by_interval(clean_postings(spark, tables_dir))
+
+
 def approx_unique_postings_by_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct sender-receiver-title tuples per decade."""
     return diplomacy.unique_postings_by_interval(clean_postings(spark, tables_dir), approx=True)

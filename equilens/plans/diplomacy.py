@@ -130,6 +130,19 @@ def gender_share_by_year(p: DataFrame) -> DataFrame:
             .orderBy(_year_asc()))
 
 
+def female_share_by_interval(p: DataFrame) -> DataFrame:
+    """Postings and female and male shares per decade of report year.
+
+    The same decades as ``unique_postings_by_interval``, over the
+    gender-labelled postings, so the count of diplomats over time comes
+    with the representation over time.
+    """
+    decades = with_listed_gender(p).withColumn("interval_start", decade_start(YEAR))
+    return (share_by(decades, ["interval_start"],
+                     {"percent_female": female(), "percent_male": male()}, total="postings")
+            .orderBy(F.col("interval_start").asc_nulls_last()))
+
+
 def gender_distribution_by_year(p: DataFrame, count: str = "total") -> DataFrame:
     dist = distribution(with_listed_gender(p), [YEAR], "gender", count=count,
                         share="gender_percentage")
