@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from equilens.jobs import diplomacy, hospitality
+from equilens.operators.quality import check_constraints
 from equilens.operators.spelling import deletion_neighbourhood, nearest_names
 from pyspark.sql import functions as F
 from tests.compare import duck_connection
@@ -81,3 +82,14 @@ def test_preview_shows_ten_input_rows(spark, odd):
         pq.read_schema(f"{odd}/postings.parquet"))
     for row in set(rows):
         assert rows.count(row) <= raw.count(row)
+
+
+def test_check_constraints_counts_every_rule(spark):
+    # Made-up rows: a repeated key, a key with a NULL part, a NULL name, an over-long code.
+    rows = [(1, "a", "Ann", "AAA"), (1, "a", "Bob", "BB"), (2, None, "Cy", "CCCC"),
+            (3, "c", None, "DD"), (4, "d", "Eve", None)]
+    df = spark.createDataFrame(rows, "k1 int, k2 string, name string, code string")
+    got = {(r["rule"], r["column"]): r["violations"] for r in check_constraints(
+        df, key=("k1", "k2"), not_null=("name", "code"), max_length={"code": 3}).collect()}
+    assert got == {("not_null", "name"): 1, ("not_null", "code"): 1,
+                   ("max_length", "code"): 1, ("unique", "k1,k2"): 2}
