@@ -177,6 +177,11 @@ def female_share_by_title_year(spark: SparkSession, tables_dir: str) -> DataFram
     return diplomacy.female_share_by_title_year(clean_postings(spark, tables_dir))
 
 
+def female_share_by_sender_region_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings and female share per sending region and diplomatic title."""
+    return diplomacy.female_share_by_sender_region_title(clean_postings(spark, tables_dir))
+
+
 def female_ambassador_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Female share of ambassadors (title 3) per report year."""
     return diplomacy.female_share_for_title_by_year(clean_postings(spark, tables_dir), 3)

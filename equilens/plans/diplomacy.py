@@ -385,6 +385,22 @@ def gender_share_by_title(p: DataFrame) -> DataFrame:
             .orderBy(F.col("percent_female").desc()))
 
 
+def female_share_by_sender_region_title(p: DataFrame) -> DataFrame:
+    """Postings and the female share per sending region and diplomatic title.
+
+    Shows in which regions women stop short of the top ranks.  Counted per
+    region and title code, then labelled; rows with an unlisted gender,
+    region or title code drop out as in the other labelled reports.
+    """
+    kept = _with_listed_title(with_listed_gender(p)).where(_listed("sender_region", REGION_LABELS))
+    shares = share_by(kept, ["sender_region", "title"], {"percent_female": female()},
+                      total="postings")
+    labelled = _label_titles(_label_regions(shares, "sender_region", "sender_region"),
+                             "title", "diplomatic_title")
+    return (labelled.select("sender_region", "diplomatic_title", "postings", "percent_female")
+            .orderBy("sender_region", F.col("percent_female").desc(), "diplomatic_title"))
+
+
 def _title_year_share(p, codes=None, order_by_code=False):
     kept = _with_listed_title(with_listed_gender(p), codes)
     shares = share_by(kept, [YEAR, "title"], {"percent_female": female()})
