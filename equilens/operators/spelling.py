@@ -45,9 +45,17 @@ def nearest_names(values: DataFrame, value: str, names: DataFrame, name: str,
     within the distance; ties go to the smallest distance, then the smallest
     name by code points.
     """
-    left = (values.select(value).distinct()
-                  .select(value, F.explode(deletion_neighbourhood(F.col(value), max_distance))
-                          .alias("_probe")))
+    # Strings whose lengths differ by more than max_distance are never that
+    # close, so values of no matching length are dropped before the
+    # neighbourhood is built (a long garbage value would otherwise expand
+    # into hundreds of thousands of deletions).
+    lengths = (names.select(F.explode(F.sequence(F.length(key) - max_distance,
+                                                 F.length(key) + max_distance)).alias("_len"))
+                    .distinct())
+    candidates = (values.select(value).distinct()
+                        .join(lengths, F.length(F.col(value)) == F.col("_len"), "left_semi"))
+    left = candidates.select(value, F.explode(deletion_neighbourhood(F.col(value), max_distance))
+                             .alias("_probe"))
     right = (names.select(name, key).distinct()
                   .select(name, key, F.explode(deletion_neighbourhood(F.col(key), max_distance))
                           .alias("_probe")))

@@ -29,7 +29,7 @@ def test_deletion_neighbourhood_lists_every_removal(spark):
 def test_nearest_names_equals_brute_force(spark):
     # Made-up spellings: accents, transpositions, empty and short strings, ties.
     values = ["haneä", "hane", "oslo", "olso", "", "x", "zürich", "zurich", "bergen  ", "aaaa",
-              "stockholmm", "qqqqqqqq"]
+              "stockholmm", "qqqqqqqq", "oslo" + "x" * 300]
     names = ["Haenä", "Hae", "Oslo", "Zürich", "Bergen", "aa", "ab", "Stockholm", "Bern"]
     got = nearest_names(
         spark.createDataFrame([(v,) for v in values], "v string"), "v",
