@@ -29,6 +29,11 @@ from equilens.sources.publish import path_exists
 
 PARSED_KEEP = ("line_id", "source_file", "received_at")
 
+# Files per micro-batch.  The result does not depend on it (the smallest line
+# id per content is the same however files are grouped); larger batches
+# spread the fixed cost of a batch and its state commit over more files.
+FILES_PER_BATCH = 1000
+
 
 def stream_folders(folder: str) -> dict:
     """Where the sinks and checkpoints of one ingestion stream live."""
@@ -54,7 +59,7 @@ def _write_epoch(sink: str):
 
 
 def start_parse(spark: SparkSession, source: str, folder: str, trigger: dict,
-                max_files_per_trigger: int = 1):
+                max_files_per_trigger: int = FILES_PER_BATCH):
     """Parse arriving files into the status-partitioned file sink."""
     where = stream_folders(folder)
     lines = (spark.readStream.schema(POSTING_LINES)
@@ -87,7 +92,7 @@ def _finish(query) -> None:
 
 
 def run_delivery_stream(spark: SparkSession, source: str, folder: str,
-                        max_files_per_trigger: int = 1) -> DataFrame:
+                        max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Process every file available under ``source``; return the postings so far.
 
     Both queries run with an available-now trigger: each processes what has

@@ -84,7 +84,8 @@ def test_stream_resumes_and_counts_late_files_once(spark, sf0001, tmp_path):
     pq.write_table(table.slice(half), str(source / "part-1.parquet"))
     # A later file repeating earlier lines adds nothing.
     pq.write_table(table.slice(0, min(half, 50)), str(source / "part-2.parquet"))
-    resumed = run_delivery_stream(spark, str(source), folder)
+    # One file per micro-batch here, so the resumed run spans several batches.
+    resumed = run_delivery_stream(spark, str(source), folder, max_files_per_trigger=1)
     con = duck_connection(sf0001)
     assert_same(resumed, con, deliveries_sql.STREAM_POSTING_LINES)
     again = run_delivery_stream(spark, str(source), folder)
