@@ -524,11 +524,17 @@ def _side(side):
 def audit_posting_countries(p: DataFrame, countries: DataFrame) -> DataFrame:
     """Sender and receiver codes checked against the country codebook.
 
-    Each posting yields one row per side; the side is joined to the country
-    table by code (Spark broadcasts it when its size estimate allows) and
-    every problem found becomes one counted issue.
+    Each posting yields one row per side.  Sides are first counted per
+    distinct (side, code, name, alpha3, cow, region), so a country sending
+    millions of postings becomes one row before the join; the distinct
+    sides are joined to the country table by code (Spark broadcasts it when
+    its size estimate allows), and every problem found is counted with the
+    rows behind it.
     """
-    sides = p.select(F.explode(F.array(_side("sender"), _side("receiver"))).alias("s")).select("s.*")
+    sides = (p.select(F.explode(F.array(_side("sender"), _side("receiver"))).alias("s"))
+              .select("s.*")
+              .groupBy("side", "code", "name", "alpha3", "cow", "region")
+              .agg(F.count(F.lit(1)).alias("_rows")))
     book = countries.select(F.col("country_code").alias("_cc"), F.col("country_name").alias("_name"),
                             F.col("alpha3_code").alias("_a3"), F.col("cow_code").alias("_cow"),
                             F.col("region_code").alias("_region"))
@@ -546,9 +552,9 @@ def audit_posting_countries(p: DataFrame, countries: DataFrame) -> DataFrame:
         F.when(differs("cow", "_cow"), F.lit("cow_mismatch")),
         F.when(differs("region", "_region"), F.lit("region_mismatch"))))
     return (joined.select("side", F.explode(issues).alias("issue"),
-                          F.col("code").alias("country_code"))
+                          F.col("code").alias("country_code"), "_rows")
                   .groupBy("side", "issue", "country_code")
-                  .agg(F.count(F.lit(1)).alias("row_count"))
+                  .agg(F.sum("_rows").alias("row_count"))
                   .orderBy("side", "issue", F.col("country_code").asc_nulls_first()))
 
 
