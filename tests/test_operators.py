@@ -1,10 +1,13 @@
 """Operators and reports without reference SQL, checked by brute force."""
 
+from decimal import ROUND_HALF_UP, Decimal
+
 import pyarrow.parquet as pq
 import pytest
 
 from equilens.jobs import diplomacy, hospitality
 from equilens.operators.quality import check_constraints
+from equilens.operators.shares import share_by
 from equilens.operators.spelling import deletion_neighbourhood, nearest_names
 from pyspark.sql import functions as F
 from tests.compare import duck_connection
@@ -93,3 +96,19 @@ def test_check_constraints_counts_every_rule(spark):
         df, key=("k1", "k2"), not_null=("name", "code"), max_length={"code": 3}).collect()}
     assert got == {("not_null", "name"): 1, ("not_null", "code"): 1,
                    ("max_length", "code"): 1, ("unique", "k1,k2"): 2}
+
+
+def test_share_by_with_a_hot_key_matches_brute_force(spark):
+    # Made-up rows: key "hot" holds a third of all rows, the rest spread thinly.
+    rows = [("hot", i % 3 == 0) for i in range(3000)]
+    rows += [(f"k{i % 60}", i % 7 == 0) for i in range(6000)]
+    df = spark.createDataFrame(rows, "key string, flag boolean").repartition(8)
+    got_df = share_by(df, ["key"], {"pct": F.col("flag")})
+    assert "partial_count" in got_df._jdf.queryExecution().executedPlan().toString()
+    got = {r["key"]: r["pct"] for r in got_df.collect()}
+    want = {}
+    for key in {k for k, _ in rows}:
+        flags = [f for k, f in rows if k == key]
+        share = Decimal(100 * sum(flags)) / Decimal(len(flags))
+        want[key] = float(share.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+    assert got == want
