@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from equilens.jobs.common import input_namespace
 from equilens.jobs.preparation import prepare_postings, table_location
 from equilens.plans import deliveries
-from equilens.schemas import POSTING_LINES, POSTING_NAMES
+from equilens.schemas import POSTING_LINES, POSTING_NAMES, POSTINGS
 from equilens.sources.delivery_lines import GOOD, parse_delivery_lines, with_status
 from equilens.sources.publish import (
     current_version_path,
@@ -86,7 +86,13 @@ def merge_posting_lines(spark: SparkSession, tables_dir: str, root: str = None)
         staged = f"{version}/_incoming/batch={batch}"
         with_status(parse_delivery_lines(lines)).write.mode("overwrite") \
             .partitionBy("status").parquet(staged)
-        incoming = spark.read.parquet(f"{staged}/status={GOOD}").select(*POSTING_NAMES).distinct()
+        good = f"{staged}/status={GOOD}"
+        if path_exists(spark, good):
+            incoming = spark.read.parquet(good).select(*POSTING_NAMES).distinct()
+        else:
+            # Every new line failed to parse: nothing to add, but the files
+            # are still logged as loaded.
+            incoming = spark.createDataFrame([], POSTINGS)
         years = [r[0] for r in incoming.select("report_year").distinct().collect()]
         held = deliveries.within_years(
             deliveries.as_delivered(read_version(spark, version, exclude_batch=batch)), years)

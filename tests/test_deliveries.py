@@ -4,9 +4,10 @@ import datetime
 import decimal
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
-from equilens.jobs import deliveries
+from equilens.jobs import deliveries, preparation
 from equilens.plans import deliveries_sql
 from equilens.schemas import POSTING_LINES, POSTING_NAMES
 from equilens.sources.delivery_lines import parse_delivery_lines, read_delivery_csv
@@ -115,3 +116,19 @@ def test_csv_deliveries_parse_like_table_lines(spark, tmp_path):
         (None, 0, ("report_year",)),
         (datetime.date(2015, 1, 1), None, ()),
     }
+
+
+def test_merge_of_only_failing_lines_adds_nothing(spark, odd, tmp_path):
+    # Made-up delivery in which every line has an unreadable year.
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    pq.write_table(pq.read_table(f"{odd}/postings.parquet"), str(tables / "postings.parquet"))
+    bad = _lines(spark, [{"report_year": "year one"}, {"report_year": "19x5"}])
+    pq.write_table(pa.Table.from_pandas(bad.toPandas(), preserve_index=False),
+                   str(tables / "posting_lines.parquet"))
+    root = str(tmp_path / "store")
+    merged = spark_rows(deliveries.merge_posting_lines(spark, str(tables), root))
+    con = duck_connection(str(tables))
+    assert merged == spark_rows(preparation.prepare_postings(spark, str(tables), str(tmp_path / "p")))
+    assert_same(deliveries.merge_posting_lines(spark, str(tables), root), con,
+                deliveries_sql.MERGE_POSTING_LINES)
