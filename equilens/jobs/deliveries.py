@@ -45,7 +45,8 @@ def ingest_posting_lines(spark: SparkSession, tables_dir: str, root: str = None)
                                               keep=("line_id", "source_file")))
     version = publish_table(parsed, table_location(spark, tables_dir, "posting_lines_parsed", root),
                             partition_by=("status",))
-    return read_version(spark, version).select(*PARSED_COLUMNS)
+    # The schema is given so that an empty delivery (no data files) reads back.
+    return read_version(spark, version, schema=parsed.schema).select(*PARSED_COLUMNS)
 
 
 def _batch_name(files: DataFrame) -> str:

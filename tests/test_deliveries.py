@@ -132,3 +132,14 @@ def test_merge_of_only_failing_lines_adds_nothing(spark, odd, tmp_path):
     assert merged == spark_rows(preparation.prepare_postings(spark, str(tables), str(tmp_path / "p")))
     assert_same(deliveries.merge_posting_lines(spark, str(tables), root), con,
                 deliveries_sql.MERGE_POSTING_LINES)
+
+
+def test_ingest_of_an_empty_delivery_returns_no_lines(spark, odd, tmp_path):
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    pq.write_table(pq.read_table(f"{odd}/postings.parquet"), str(tables / "postings.parquet"))
+    empty = pa.Table.from_pylist([], schema=pq.read_schema(f"{odd}/posting_lines.parquet"))
+    pq.write_table(empty, str(tables / "posting_lines.parquet"))
+    parsed = deliveries.ingest_posting_lines(spark, str(tables), str(tmp_path / "store"))
+    assert parsed.count() == 0
+    assert parsed.columns[0] == "line_id" and parsed.columns[-1] == "failed_columns"
