@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 
 from equilens.jobs import deliveries, preparation
 from equilens.plans import deliveries_sql
+from equilens.plans.deliveries import as_delivered, within_years
 from equilens.schemas import POSTING_LINES, POSTING_NAMES
 from equilens.sources.delivery_lines import parse_delivery_lines, read_delivery_csv
+from equilens.sources.publish import current_version_path, read_version
 from equilens.streaming.delivery_stream import read_stream_quarantine, run_delivery_stream
 from tests.compare import assert_same, duck_connection, spark_rows
 
@@ -143,3 +145,17 @@ def test_ingest_of_an_empty_delivery_returns_no_lines(spark, odd, tmp_path):
     parsed = deliveries.ingest_posting_lines(spark, str(tables), str(tmp_path / "store"))
     assert parsed.count() == 0
     assert parsed.columns[0] == "line_id" and parsed.columns[-1] == "failed_columns"
+
+
+def test_held_rows_are_filtered_by_year_in_the_scan(spark, sf0001, tmp_path):
+    root = str(tmp_path / "store")
+    preparation.prepare_postings(spark, sf0001, root)
+    version = current_version_path(
+        spark, preparation.table_location(spark, sf0001, "clean_postings", root))
+    held = within_years(as_delivered(read_version(spark, version)),
+                        [datetime.date(2015, 1, 1), None])
+    plan = held._jdf.queryExecution().executedPlan().toString()
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
+    assert pushed and "report_year" in pushed[0]
+    years = {r["report_year"] for r in held.select("report_year").distinct().collect()}
+    assert years <= {datetime.date(2015, 1, 1), None}
