@@ -22,6 +22,8 @@ from equilens.llm.shared import add_blocks, blocks, written
 from equilens.llm.tokens import mix, shingles, words
 
 SLOTS = 1 << 20  # shingle frequencies are counted in this many slots
+SMALL = 50  # nodes of a signature up to which it is joined with itself
+BLOCK_NODES = 500
 _SEEN = 1 << 23  # bits of the filter on documents whose sets are needed
 
 
@@ -174,6 +176,42 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * same >= percent * (F.size("x") + F.size("y") - same)).select("a", "b")
 
 
+def _links_within(around: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join components among the nodes around each centre.
+
+    `around` has centre, node, component and items. Nodes are dealt to blocks
+    of about BLOCK_NODES by a hash, and every pair of blocks is a group of
+    its own, so no group grows with the number of nodes. Within a group, a
+    component found to be linked with another is merged with it at once.
+    """
+    families = around.groupBy("centre").agg(F.count("*").alias("nodes"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    dealt = around.join(families.select("centre", F.ceil(F.col("nodes") / BLOCK_NODES).cast("int").alias("blocks")), "centre")
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("centre", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "node", "component", "items")
+
+    def compare(group: pa.Table) -> pa.Table:
+        node, component = group.column("node").to_numpy(), group.column("component").to_numpy().copy()
+        items = group.column("items").combine_chunks()
+        flat, ends = items.flatten().to_numpy(), np.concatenate([[0], np.cumsum(items.value_lengths().to_numpy())])
+        size, (_, flat) = np.diff(ends), np.unique(flat, return_inverse=True)
+        marked, found = np.zeros(len(flat) + 1, np.int32), []
+        for i in range(len(node) - 1):
+            rest = np.flatnonzero((component[i + 1 :] != component[i]) & (100 * np.minimum(size[i + 1 :], size[i]) >= percent * np.maximum(size[i + 1 :], size[i]))) + i + 1
+            if len(rest):
+                marked[flat[ends[i] : ends[i + 1]]] = 1
+                length = size[rest]
+                begin = np.cumsum(length) - length
+                same = np.add.reduceat(marked[flat[np.arange(length.sum()) + np.repeat(ends[rest] - begin, length)]], begin)
+                marked[flat[ends[i] : ends[i + 1]]] = 0
+                for j in rest[100 * same >= percent * (length + size[i] - same)].tolist():
+                    if component[j] != component[i]:
+                        found.append((node[i], node[j]))
+                        component[component == component[j]] = component[i]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return dealt.groupBy("centre", "one", "two").applyInArrow(compare, "a bigint, b bigint")
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of `docs` (doc_id, text).
 
@@ -185,35 +223,43 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     empty result.
 
     Texts with equal sets are one node of the graph, so copies cost nothing
-    beyond their own row. Groups of near copies are first tied to the
-    smallest and largest node that share a signature with them; only
-    candidates still in different components are then paired, which loses no
-    link between them.
+    beyond their own row. Nodes are first compared with the centre of each
+    signature they have, the node that shares most with others: for near
+    copies, mostly the original. Then only nodes that are still in different
+    components are compared. Signatures of few nodes are joined, and a pair
+    must share enough of them. The nodes of frequent signatures are gathered
+    around their centres, where two nodes with a common signature always
+    meet, and compared in blocks. No link between components is lost.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     profile, frequent = _profile(docs, size)
     found = written(_signature_table(docs, size, percent, frequent), "signatures")
-    shared = found.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    shared = found.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("signature")
     members = written(found.join(shared.hint("shuffle_hash"), "signature").distinct(), "members")
     least = 1 + F.floor(F.col("n") / 25)
     busy = members.groupBy("node", "n").count().where(F.col("count") >= least).select("node")
     wanted = written(profile.join(busy, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "wanted")
     sets = written(_sets(docs, size, wanted), "sets")
 
-    pivots = members.select("node", "n", F.explode(F.array("low", "high")).alias("pivot")).where("node != pivot")
-    near = pivots.groupBy("node", "n", "pivot").count().where(F.col("count") >= least)
-    first = written(_verified(near.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct(), sets, percent), "first-links")
+    members = members.join(members.groupBy("signature").agg(F.count("*").alias("size")), "signature")
+    weight = members.groupBy("node").agg(F.sum("size").alias("weight"))
+    members = written(members.join(weight, "node"), "weighted-members")
+    centre = members.groupBy("signature").agg(F.max(F.struct("weight", "node")).node.alias("centre"))
+    around = members.join(centre, "signature").groupBy("node", "n", "centre").agg(F.count("*").alias("count"), F.max("size").alias("size"))
+    around = written(around, "around")
+    near = around.where((F.col("count") >= least) & (F.col("node") != F.col("centre")))
+    first = _verified(near.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct(), sets, percent)
     tied = written(connected_components(first), "tied")
 
-    placed = members.select("signature", "node", "n").join(tied, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("signature")
-    placed = written(placed.join(apart, "signature"), "placed")
-    a, b = (placed.select("signature", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "n", "component"))) for side in "ab")
+    small = members.where(F.col("size") <= SMALL).select("signature", "node", "n").join(tied, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    a, b = (small.select("signature", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "n", "component"))) for side in "ab")
     fits = (F.col("a_n") <= F.col("b_n")) & (100 * F.col("a_n") >= percent * F.col("b_n"))
     once = (F.col("a_n") < F.col("b_n")) | (F.col("a_node") < F.col("b_node"))
     cross = a.join(b, "signature").where(fits & once & (F.col("a_component") != F.col("b_component")))
-    cross = cross.groupBy("a_node", "b_node", "a_n").count().where(F.col("count") >= 1 + F.floor(F.col("a_n") / 25))
-    second = _verified(cross.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")), sets, percent)
+    cross = cross.select(F.col("a_node").alias("a"), F.col("b_node").alias("b"), "a_n").groupBy("a", "b").agg(F.count("*").alias("count"), F.first("a_n").alias("n"))
+    second = _verified(cross.where(F.col("count") >= least).select("a", "b"), sets, percent)
+    large = around.where(F.col("size") > SMALL).join(tied, "node", "left").select("centre", "node", F.coalesce("component", "node").alias("component"))
+    second = second.unionByName(_links_within(large.join(sets, "node"), percent))
 
     tied = tied.select(F.col("node").alias("a"), F.col("component").alias("b"))
     component = connected_components(tied.unionByName(second))
