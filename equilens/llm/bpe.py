@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 import uuid
 from collections import Counter
@@ -22,10 +23,15 @@ from equilens.llm.lexicon import Lexicon, compile_lexicon
 from equilens.llm.shared import with_fields
 from equilens.sources.storage import storage_root
 
-LEXICON_WORDS = 50_000
+LEXICON_WORDS = 100_000
+_NEVER = 1 << 60
 _REMEMBERED = 200_000  # words whose ids a task holds on to
 _SPACES = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
+#: Letters and numbers among the first 256 characters, whose texts a plain pattern splits faster.
+_LETTERS = r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff"
+_NUMBERS = r"0-9\xb2\xb3\xb9\xbc-\xbe"
+
 
 @lru_cache(1)
 def _byte_letters() -> dict[int, str]:
@@ -48,9 +54,11 @@ class WordPairEncoder:
         self.names = [names.get(i, "") for i in range(max(names) + 1)]
         self.suffix = model["end_of_word_suffix"]
         merges = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
-        self.merges = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b]) for rank, (a, b) in enumerate(merges)}
+        self.merges = {(self.ids[a], self.ids[b]): rank << 20 | self.ids[a + b] for rank, (a, b) in enumerate(merges)}  # ordered by rank
         split = next(x for x in read["pre_tokenizer"]["pretokenizers"] if x["type"] == "Split")
-        self.pieces = regex.compile(split["pattern"]["Regex"].replace(r"\s", _SPACES))
+        pattern = split["pattern"]["Regex"]
+        self.pieces = regex.compile(pattern.replace(r"\s", _SPACES))
+        self.western = re.compile(pattern.replace(r"\s", _SPACES).replace(r"\p{L}", _LETTERS).replace(r"\p{N}", _NUMBERS))
         self.specials = regex.compile("|".join(map(regex.escape, self.special)))
         self.letters = [(self.ids.get(c), self.ids.get(c + self.suffix)) for _, c in sorted(_byte_letters().items())]
 
@@ -67,7 +75,12 @@ class WordPairEncoder:
     def _split(self, text: str) -> list[str]:
         if not text.isascii():
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        return self.pieces.findall(text.lower())
+        text = text.lower()
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return self.pieces.findall(text)
+        return self.western.findall(text)
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word by merging its bytes in the order of the ranks."""
@@ -76,20 +89,15 @@ class WordPairEncoder:
         raw, merges = word.encode(), self.merges
         ids = [self.letters[b][0] for b in raw[:-1]] + [self.letters[raw[-1]][1]]
         ids = [i for i in ids if i is not None]
-        while len(ids) > 1:
-            found = [merges[pair] for pair in zip(ids, ids[1:]) if pair in merges]
-            if not found:
-                break
-            best, new = min(found)
-            out, k = [], 0
-            while k < len(ids):
-                if k + 1 < len(ids) and merges.get((ids[k], ids[k + 1]), (None,))[0] == best:
-                    out.append(new)
-                    k += 2
-                else:
-                    out.append(ids[k])
-                    k += 1
-            ids = out
+        found = [merges.get(pair, _NEVER) for pair in zip(ids, ids[1:])]
+        while found and (best := min(found)) != _NEVER:
+            k = found.index(best)
+            ids[k : k + 2] = [best & 0xFFFFF]
+            del found[k]
+            if k:
+                found[k - 1] = merges.get((ids[k - 1], ids[k]), _NEVER)
+            if k < len(found):
+                found[k] = merges.get((ids[k], ids[k + 1]), _NEVER)
         return ids
 
 

@@ -16,9 +16,9 @@ from equilens.llm.tokens import ALPHANUMERIC, Words
 from equilens.llm.tokens import words as byte_words
 
 PASSAGE = 32  # words; two neighbouring passages are compared with an item at a time
-RANK = 128
-COMMON = 0.1  # terms in more than this share of all passages carry no weight
-COSINE = 0.35
+RANK = 64
+COMMON = 0.003  # terms in more than this share of all passages carry no weight
+COSINE = 0.3
 SURE, PARAPHRASE = 0.8, 0.65  # shares of an item's words found in order
 ANSWER_WORDS = 4
 
