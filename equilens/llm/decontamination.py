@@ -175,6 +175,17 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, block: int = 20_
     return _search(docs.limit(0), Items([], [], [])) if out is None else out
 
 
+def around(row: np.ndarray, passage: int, reach: int) -> tuple[int, int]:
+    """First and last passage of the same row within `reach` of a passage and its neighbour."""
+    low, high = passage, min(passage + 1, len(row) - 1)
+    high -= row[high] != row[passage]
+    while low > 0 and passage - low < reach and row[low - 1] == row[passage]:
+        low -= 1
+    while high + 1 < len(row) and high - passage <= reach and row[high + 1] == row[passage]:
+        high += 1
+    return low, int(high)
+
+
 def _search(docs: DataFrame, items: Items) -> DataFrame:
     fields = "doc_id bigint, item_id bigint, overlap double, cosine double, has_answer boolean, first_word bigint"
     if not items.ids:
@@ -186,6 +197,9 @@ def _search(docs: DataFrame, items: Items) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, vectors, heavy, aims = shared.value
+        reach = 1 + max(map(len, items.texts)) // PASSAGE
+        bags = [set(x.tolist()) for x in items.texts]
+        repeats = [len(x) - len(bag) for x, bag in zip(items.texts, bags)]
         for batch in batches:
             best: dict[tuple[int, int], tuple] = {}
             for found in words(batch.column(1)):
@@ -200,15 +214,16 @@ def _search(docs: DataFrame, items: Items) -> DataFrame:
                 end = np.append(start, len(found.hash))
                 for k in range(0, len(row), 4096):
                     cosine = joined[k : k + 4096] @ aims
+                    passage, bag = -1, set()
                     for i, j in np.argwhere(cosine >= COSINE).tolist():
                         p, item = k + i, items.texts[j]
-                        low, high = p, p + 1
-                        reach = PASSAGE + len(item)
-                        while low > 0 and row[low - 1] == row[p] and start[p] - start[low] < reach - PASSAGE:
-                            low -= 1
-                        while high < len(row) and row[high] == row[p] and end[high] - start[p] < reach + PASSAGE:
-                            high += 1
-                        region = found.hash[start[low] : end[high]]
+                        if p != passage:
+                            low, high = around(row, p, reach)
+                            passage, bag = p, set(found.hash[start[low] : end[high + 1]].tolist())
+                        if len(bags[j] & bag) < PARAPHRASE * len(item) - repeats[j]:
+                            continue
+                        low, high = around(row, p, 1 + len(item) // PASSAGE)
+                        region = found.hash[start[low] : end[high + 1]]
                         share = in_order(item, region) / len(item)
                         key = (found.first_row + int(row[p]), j)
                         if share >= PARAPHRASE and (key not in best or share > best[key][0]):
