@@ -11,6 +11,7 @@ Every surviving candidate is verified on the whole sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -179,13 +180,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _links_within(around: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that join components among the nodes around each centre.
 
-    `around` has centre, node, component and items. Nodes are dealt to blocks
+    `around` has centre, nodes (how many there are), node, component and
+    items. Nodes are dealt to blocks
     of about BLOCK_NODES by a hash, and every pair of blocks is a group of
     its own, so no group grows with the number of nodes. Within a group, a
     component found to be linked with another is merged with it at once.
     """
-    families = around.groupBy("centre").agg(F.count("*").alias("nodes"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    dealt = around.join(families.select("centre", F.ceil(F.col("nodes") / BLOCK_NODES).cast("int").alias("blocks")), "centre")
+    dealt = around.withColumn("blocks", F.ceil(F.col("nodes") / BLOCK_NODES).cast("int"))
     dealt = dealt.withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.select("centre", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "node", "component", "items")
 
@@ -237,9 +238,10 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     shared = found.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("signature")
     members = written(found.join(shared.hint("shuffle_hash"), "signature").distinct(), "members")
     least = 1 + F.floor(F.col("n") / 25)
-    busy = members.groupBy("node", "n").count().where(F.col("count") >= least).select("node")
-    wanted = written(profile.join(busy, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "wanted")
-    sets = written(_sets(docs, size, wanted), "sets")
+
+    def sets(*nodes: DataFrame) -> DataFrame:
+        wanted = reduce(DataFrame.unionByName, [x.toDF("node") for x in nodes]).distinct()
+        return written(_sets(docs, size, written(profile.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "wanted")), "sets")
 
     members = members.join(members.groupBy("signature").agg(F.count("*").alias("size")), "signature")
     weight = members.groupBy("node").agg(F.sum("size").alias("weight"))
@@ -248,8 +250,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     around = members.join(centre, "signature").groupBy("node", "n", "centre").agg(F.count("*").alias("count"), F.max("size").alias("size"))
     around = written(around, "around")
     near = around.where((F.col("count") >= least) & (F.col("node") != F.col("centre")))
-    first = _verified(near.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct(), sets, percent)
-    tied = written(connected_components(first), "tied")
+    near = written(near.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct(), "near")
+    tied = written(connected_components(_verified(near, sets(near.select("a"), near.select("b")), percent)), "tied")
 
     small = members.where(F.col("size") <= SMALL).select("signature", "node", "n").join(tied, "node", "left").withColumn("component", F.coalesce("component", "node"))
     a, b = (small.select("signature", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "n", "component"))) for side in "ab")
@@ -257,9 +259,12 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     once = (F.col("a_n") < F.col("b_n")) | (F.col("a_node") < F.col("b_node"))
     cross = a.join(b, "signature").where(fits & once & (F.col("a_component") != F.col("b_component")))
     cross = cross.select(F.col("a_node").alias("a"), F.col("b_node").alias("b"), "a_n").groupBy("a", "b").agg(F.count("*").alias("count"), F.first("a_n").alias("n"))
-    second = _verified(cross.where(F.col("count") >= least).select("a", "b"), sets, percent)
+    cross = written(cross.where(F.col("count") >= least).select("a", "b"), "cross")
     large = around.where(F.col("size") > SMALL).join(tied, "node", "left").select("centre", "node", F.coalesce("component", "node").alias("component"))
-    second = second.unionByName(_links_within(large.join(sets, "node"), percent))
+    apart = large.groupBy("centre").agg(F.count("*").alias("nodes"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    large = written(large.join(apart.select("centre", "nodes"), "centre"), "large")
+    items = sets(cross.select("a"), cross.select("b"), large.select("node"))
+    second = _verified(cross, items, percent).unionByName(_links_within(large.join(items, "node"), percent))
 
     tied = tied.select(F.col("node").alias("a"), F.col("component").alias("b"))
     component = connected_components(tied.unionByName(second))
