@@ -5,7 +5,7 @@ counts or decimal sums.  Floating point gets halves wrong (23 / 160 * 100.0 is
 14.374999... as a double, the exact answer rounds to 14.38) and Spark's
 decimal division keeps only a limited scale once the operands are wide.  So
 every ratio here is computed as an integer number of hundredths with integral
-division, which is exact for any operands that fit in a long, and converted to
+division of 38-digit decimals, so that money sums can't overflow, and converted to
 a double only at the end, where ``k / 100`` is the double nearest to the
 decimal value.
 """
@@ -24,8 +24,8 @@ def rounded_ratio(numerator, denominator) -> Column:
     Both arguments are integral columns.  NULL when either is NULL or the
     denominator is 0.
     """
-    n = _col(numerator).cast("long")
-    d = _col(denominator).cast("long")
+    n = _col(numerator).cast("decimal(38,0)")
+    d = _col(denominator).cast("decimal(38,0)")
     magnitude = F.call_function("div", F.abs(n) * 2 + F.abs(d), F.abs(d) * 2)
     signed = F.when((n < 0) != (d < 0), -magnitude).otherwise(magnitude)
     return F.when(d != 0, signed)
@@ -33,7 +33,7 @@ def rounded_ratio(numerator, denominator) -> Column:
 
 def percent_hundredths(numerator, denominator) -> Column:
     """``100 * numerator / denominator`` in hundredths of a percent, exact."""
-    return rounded_ratio(_col(numerator).cast("long") * 10000, denominator)
+    return rounded_ratio(_col(numerator).cast("decimal(33,0)") * 10000, denominator)
 
 
 def from_hundredths(hundredths) -> Column:
@@ -51,7 +51,7 @@ def percent(numerator, denominator) -> Column:
 
 def to_hundredths(amount) -> Column:
     """A decimal with at most two decimals as a whole number of hundredths."""
-    return (_col(amount) * 100).cast("long")
+    return (_col(amount) * 100).cast("decimal(38,0)")
 
 
 def mean_hundredths(total, count) -> Column:

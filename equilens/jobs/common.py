@@ -1,32 +1,27 @@
-"""Shared inputs of the jobs, materialised once per session.
+"""Shared inputs of the jobs, materialised once per state of the input files.
 
 Every appointment report reads the clean postings, and producing them is
 the one fact-sized shuffle of the study (removing whole-row duplicates over
-all 19 columns).  The clean table is therefore written once per Spark
-application and input folder as Parquet under the session's checkpoint
-folder and read back by each report.  Reading it back as Parquet, rather
-than caching or checkpointing an RDD, keeps column pruning, filter pushdown
-and file statistics for the reports, and a lost executor costs nothing: the
-files sit on shared storage.  Without a checkpoint folder the clean table
-stays a lazy plan and is recomputed per report.
+all 19 columns).  The clean table is therefore written once as Parquet under
+the checkpoint folder and read back by every report and every later
+application.  Its folder is named by the sizes and modification times of the
+input files, so changed postings are cleaned anew.  Reading it back as
+Parquet, rather than caching or checkpointing an RDD, keeps column pruning,
+filter pushdown and file statistics for the reports, and a lost executor
+costs nothing.  Without a checkpoint folder the clean table stays a lazy plan
+and is recomputed per report.
 """
 
 import hashlib
-import threading
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from equilens.operators.quality import deduplicate
 from equilens.plans import deliveries
 from equilens.schemas import POSTING_NAMES
-from equilens.sources.storage import checkpoint_dir, storage_root
-from equilens.sources.tables import read_table
-
-_RUN = uuid.uuid4().hex[:12]
-_LOCK = threading.Lock()
-_MATERIALISED = {}
-
+from equilens.sources.publish import finished_versions, new_version
+from equilens.sources.storage import checkpoint_dir, input_fingerprint, storage_root
+from equilens.sources.tables import read_table, table_path
 
 def input_namespace(tables_dir: str) -> str:
     """A folder name that identifies an input folder."""
@@ -34,43 +29,31 @@ def input_namespace(tables_dir: str) -> str:
     return f"in-{digest}"
 
 
-def _application_id(spark: SparkSession) -> str:
-    try:
-        return spark.sparkContext.applicationId
-    except Exception:
-        return "app"
-
+def materialised(spark: SparkSession, tables_dir: str, table: str, name: str, build) -> DataFrame:
+    """``build()``, which reads only ``table``, written once per state of that table's files.
 
-def session_folder(spark: SparkSession, tables_dir: str) -> str:
-    """Folder for this application's intermediate tables of one input folder."""
-    return (f"{storage_root(spark)}/sessions/{_application_id(spark)}-{_RUN}/"
-            f"{input_namespace(tables_dir)}")
-
-
-def materialised(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
-    """``build()`` written once per application and input folder, then read back."""
+    Every attempt writes to a folder of its own, so one that failed part-way
+    never blocks or mixes with another; any finished one serves.
+    """
     if checkpoint_dir(spark) is None:
         return build()
-    key = (_application_id(spark), tables_dir.rstrip("/"), name)
-    with _LOCK:
-        path = _MATERIALISED.get(key)
-        if path is None:
-            # A fresh folder per attempt: a write that failed part-way never
-            # blocks or mixes with the next attempt.
-            path = f"{session_folder(spark, tables_dir)}/{name}-{uuid.uuid4().hex[:8]}"
-            build().write.mode("errorifexists").parquet(path)
-            _MATERIALISED[key] = path
+    state = input_fingerprint(spark, table_path(tables_dir, table))
+    folder = f"{storage_root(spark)}/shared/{input_namespace(tables_dir)}/{name}-{state}"
+    done = finished_versions(spark, folder)
+    path = f"{folder}/v={done[-1] if done else new_version()}"
+    if not done:
+        build().write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
 def clean_postings_with_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean postings plus the gender as delivered (before the fill).
 
-    This is the one de-duplication of the raw postings per application: the
+    This is the one de-duplication of the raw postings: the
     reports, the published clean table and the row reconciliation all read it.
     """
     return materialised(
-        spark, tables_dir, "clean_postings",
+        spark, tables_dir, "postings", "clean_postings",
         lambda: deliveries.with_lineage(
             deduplicate(read_table(spark, tables_dir, "postings").select(*POSTING_NAMES))))
 

@@ -6,22 +6,25 @@ Tables live under the shared storage folder (see
 ``equilens.jobs.preparation.table_location``).
 """
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilens.jobs.common import input_namespace
-from equilens.jobs.preparation import prepare_postings, table_location
+from equilens.jobs.common import clean_postings_with_lineage, input_namespace
+from equilens.jobs.preparation import table_location
 from equilens.plans import deliveries
 from equilens.schemas import POSTING_LINES, POSTING_NAMES, POSTINGS
 from equilens.sources.delivery_lines import GOOD, parse_delivery_lines, with_status
 from equilens.sources.publish import (
     current_version_path,
+    new_version,
     path_exists,
     publish_table,
     read_version,
     write_batch,
 )
-from equilens.sources.storage import storage_root
+from equilens.sources.storage import file_states, input_fingerprint, read_text, storage_root, write_text
 from equilens.sources.tables import table_path, typed_scan
 from equilens.streaming.delivery_stream import run_delivery_stream
 
@@ -49,47 +52,65 @@ def ingest_posting_lines(spark: SparkSession, tables_dir: str, root: str = None)
     return read_version(spark, version, schema=parsed.schema).select(*PARSED_COLUMNS)
 
 
+def _file_contents(lines: DataFrame) -> DataFrame:
+    """One row per delivery file: its number of lines and a checksum of them, in any order."""
+    return lines.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*POSTING_NAMES).cast("decimal(38,0)")).cast("string").alias("content"))
+
+
 def _batch_name(files: DataFrame) -> str:
-    """A name that is the same for the same set of files, whatever their order."""
+    """A name that is the same for the same files with the same lines, whatever their order."""
     row = files.agg(F.count(F.lit(1)).alias("n"),
-                    F.sum(F.xxhash64("source_file").cast("decimal(38,0)")).alias("h")).first()
+                    F.sum(F.xxhash64("source_file", "n", "content").cast("decimal(38,0)")).alias("h")).first()
     if not row["n"]:
         return None
     return f"load-{row['n']}-{int(row['h']) % (1 << 64):016x}"
 
 
+def _merge_base(spark: SparkSession, tables_dir: str, root: str = None) -> str:
+    """The version that deliveries are merged into, started anew when ``postings`` has changed."""
+    location = table_location(spark, tables_dir, "merged_postings", root)
+    state = input_fingerprint(spark, table_path(tables_dir, "postings"))
+    version = current_version_path(spark, location)
+    if version is None or read_text(spark, f"{version}/_postings") != state:
+        version = publish_table(deliveries.by_year(clean_postings_with_lineage(spark, tables_dir)), location)
+        write_text(spark, f"{version}/_postings", state)
+    return version
+
+
 def merge_posting_lines(spark: SparkSession, tables_dir: str, root: str = None) -> DataFrame:
-    """Add newly delivered good lines to the published clean postings, once.
-
-    Files already in the load log are skipped, so a rerun changes nothing.
-    The new files' lines are parsed into ``_incoming/batch=<name>``, where
-    the name depends only on the set of files, and their good rows not yet
-    held go into the clean table's batch of the same name.  A rerun after a
-    stop rewrites that same batch and compares against every other batch,
-    so nothing is lost or doubled.  The load log is written last.  Only
-    held rows of the delivered report years are read for the comparison
+    """Add newly delivered good lines to the clean postings, once.
+
+    The merged table starts from the clean ``postings`` and is started anew
+    when those change.  Files whose lines are all in the load log are
+    skipped, so a rerun changes nothing; a file with new or changed lines is
+    read again as a whole, which is harmless because rows already held are
+    not added.  The files' lines are parsed into ``_incoming/batch=<name>``,
+    where the name depends only on the files and their lines, and their good
+    rows not yet held go into the table's batch of the same name.  A rerun
+    after a stop rewrites that same batch and compares against every other
+    batch, so nothing is lost or doubled.  The load log is written last.
+    Only held rows of the delivered report years are read for the comparison
     (the years are a small bounded set; see ``within_years``).  Returns the
     clean postings after the merge.
     """
-    location = table_location(spark, tables_dir, "clean_postings", root)
-    version = current_version_path(spark, location)
-    if version is None:
-        prepare_postings(spark, tables_dir, root)
-        version = current_version_path(spark, location)
+    version = _merge_base(spark, tables_dir, root)
     log_path = f"{version}/_loads"
     lines = read_lines(spark, tables_dir)
+    files = _file_contents(lines)
     if path_exists(spark, log_path):
-        loaded = spark.read.parquet(log_path).select("source_file")
-        lines = lines.join(loaded, "source_file", "left_anti")
-    files = lines.select("source_file").distinct()
+        loaded = spark.read.parquet(log_path).select("source_file", "n", "content")
+        files = files.join(loaded, ["source_file", "n", "content"], "left_anti")
     batch = _batch_name(files)
     if batch is not None:
         staged = f"{version}/_incoming/batch={batch}"
-        with_status(parse_delivery_lines(lines)).write.mode("overwrite") \
-            .partitionBy("status").parquet(staged)
-        good = f"{staged}/status={GOOD}"
+        with_status(parse_delivery_lines(lines.join(files.select("source_file"), "source_file", "left_semi"))) \
+            .write.mode("overwrite").partitionBy("status").parquet(staged)
+        good, distinct = f"{staged}/status={GOOD}", f"{version}/_distinct/batch={batch}"
         if path_exists(spark, good):
-            incoming = spark.read.parquet(good).select(*POSTING_NAMES).distinct()
+            spark.read.parquet(good).select(*POSTING_NAMES).distinct().write.mode("overwrite").parquet(distinct)
+            incoming = spark.read.schema(POSTINGS).parquet(distinct)
         else:
             # Every new line failed to parse: nothing to add, but the files
             # are still logged as loaded.
@@ -97,11 +118,11 @@ def merge_posting_lines(spark: SparkSession, tables_dir: str, root: str = None)
         years = [r[0] for r in incoming.select("report_year").distinct().collect()]
         held = deliveries.within_years(
             deliveries.as_delivered(read_version(spark, version, exclude_batch=batch)), years)
-        new_rows = deliveries.rows_not_held(incoming, held, incoming.count())
+        new_rows = deliveries.rows_not_held(incoming, held)
         write_batch(deliveries.by_year(deliveries.with_lineage(new_rows)), version, batch)
         (files.withColumn("batch", F.lit(batch))
               .withColumn("loaded_at", F.current_timestamp())
-              .write.mode("overwrite").parquet(f"{log_path}/batch={batch}"))
+              .write.mode("overwrite").parquet(f"{log_path}/load={batch}"))
     return read_version(spark, version).select(*POSTING_NAMES)
 
 
@@ -120,7 +141,15 @@ def stream_posting_lines(spark: SparkSession, tables_dir: str, root: str = None)
 
     The stream and its checkpoints live under the shared storage folder, so
     running the job again resumes after the last committed batch: lines
-    already processed are neither lost nor counted twice.
+    already processed are neither lost nor counted twice.  A file source reads
+    each path once, so when a file that was read has changed since, a new
+    stream reads everything again.
     """
-    folder = f"{storage_root(spark, root)}/streams/{input_namespace(tables_dir)}/posting_lines"
-    return run_delivery_stream(spark, delivery_files(tables_dir), folder)
+    streams = f"{storage_root(spark, root)}/streams/{input_namespace(tables_dir)}"
+    files = file_states(spark, delivery_files(tables_dir))
+    current = json.loads(read_text(spark, f"{streams}/current.json") or "{}")
+    seen = current.get("files", {})
+    if not current or any(files.get(path) != state for path, state in seen.items()):
+        current = {"folder": f"posting_lines-{new_version()}"}
+    write_text(spark, f"{streams}/current.json", json.dumps(current | {"files": files}))
+    return run_delivery_stream(spark, delivery_files(tables_dir), f"{streams}/{current['folder']}")

@@ -48,7 +48,7 @@ def count_unique(df: DataFrame, column: str, keys=(), total_label=None,
     """Exact number of distinct non-NULL ``column`` values per group.
 
     With ``total_label`` and one key, a grand-total row is added whose key
-    reads ``total_label``; it is computed in the same pass with a rollup.
+    reads ``total_label``; an empty table has that row, too.
     """
     keys = list(keys)
     aggs = [F.count_distinct(F.col(column)).alias(name), F.count(F.lit(1)).alias(rows)]
@@ -75,9 +75,8 @@ def _with_total(df, keys, aggs, total_label):
     if len(keys) != 1:
         raise ValueError("a total row needs exactly one key")
     key = keys[0]
-    rolled = df.rollup(key).agg(F.grouping_id().alias("_gid"), *aggs)
-    label = F.when(F.col("_gid") == 1, F.lit(total_label)).otherwise(F.col(key).cast("string"))
-    return rolled.select(label.alias(key), *[c for c in rolled.columns if c not in (key, "_gid")])
+    groups = df.groupBy(key).agg(*aggs).withColumn(key, F.col(key).cast("string"))
+    return groups.unionByName(df.agg(*aggs).withColumn(key, F.lit(total_label)))
 
 
 def unique_by_interval(df: DataFrame, interval, identity, rows: str = "rows",
@@ -90,9 +89,9 @@ def unique_by_interval(df: DataFrame, interval, identity, rows: str = "rows",
     by (interval, tuple), so one busy interval does not land in one task.
     """
     tuple_col = F.struct(*[F.col(c) for c in identity])
-    # The sketch is fed a 64-bit hash of the tuple (defined for NULL fields
-    # too) rather than a struct built per row.
-    distinct = (F.approx_count_distinct(F.xxhash64(*[F.col(c) for c in identity]),
+    # The sketch is fed a 64-bit hash of the tuple rather than a struct built
+    # per row.  The hash skips NULL fields, so their places are hashed, too.
+    distinct = (F.approx_count_distinct(F.xxhash64(*[F.col(c) for c in identity], *[F.col(c).isNull() for c in identity]),
                                         rsd=relative_sd).cast("double") if approx
                 else F.count_distinct(tuple_col))
     return (df.withColumn("_interval", interval)

@@ -1,13 +1,19 @@
 """Labelling rows from codebooks and lookup tables."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 
 def literal_table(spark: SparkSession, rows, schema: str) -> DataFrame:
     """A small table written in code, such as a codebook."""
-    return spark.createDataFrame(list(rows), schema)
+    names = StructType.fromDDL(schema)
+    columns = list(zip(*rows)) or [()] * len(names)
+    table = pa.table([pa.array(c, to_arrow_type(f.dataType)) for c, f in zip(columns, names)], names=names.names)
+    return spark.createDataFrame(table, names)  # planned as a local relation
 
 
 def decode(df: DataFrame, codebook: DataFrame, column: str, label: str, *,

@@ -16,10 +16,6 @@ from equilens.schemas import POSTING_NAMES
 
 DELIVERED_GENDER = "delivered_gender"
 
-# Incoming batches up to this many distinct rows are broadcast to the
-# membership test; larger ones are shuffle-joined like any big join.
-BROADCAST_ROWS = 200_000
-
 
 def with_lineage(distinct_rows: DataFrame) -> DataFrame:
     """Fill NULL gender with 99 and keep the delivered gender beside it."""
@@ -60,14 +56,14 @@ def by_year(clean: DataFrame) -> DataFrame:
     return clean.sortWithinPartitions("report_year")
 
 
-def rows_not_held(incoming: DataFrame, held: DataFrame, incoming_rows: int) -> DataFrame:
+def rows_not_held(incoming: DataFrame, held: DataFrame) -> DataFrame:
     """Distinct ``incoming`` rows that ``held`` does not contain (NULL equal to NULL).
 
     ``held`` is the big side.  It is semi-joined against the incoming rows
-    (broadcast when ``incoming_rows`` is small enough), which yields at most
-    as many rows as arrive; those are then removed from the incoming rows.
-    No shuffle of the held table is needed for a small delivery.
+    first, which yields at most as many rows as arrive; those are then
+    removed from the incoming rows.  Spark broadcasts incoming rows whose
+    measured size is under its threshold, and the held table is then not
+    shuffled.
     """
-    probe = F.broadcast(incoming) if incoming_rows <= BROADCAST_ROWS else incoming
-    present = held.join(probe, _same_row(held, probe), "left_semi")
+    present = held.join(incoming, _same_row(held, incoming), "left_semi")
     return incoming.join(present, _same_row(incoming, present), "left_anti")

@@ -7,6 +7,8 @@ as-of date so results are reproducible.
 
 import datetime as _dt
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,7 +108,7 @@ def rental_spend_extremes(rentals: DataFrame) -> DataFrame:
                         ["rental_id", "guest_id", "vehicle", "spend"])
 
 
-def micro_rentals_filter(rentals: DataFrame, min_spend: float = 20.0, year: int = 2024) -> DataFrame:
+def micro_rentals_filter(rentals: DataFrame, min_spend: Decimal = Decimal("20.00"), year: int = 2024) -> DataFrame:
     """Rentals of a micro-mobility vehicle, spending at least a floor, in one UTC year."""
     start = _dt.datetime(year, 1, 1, tzinfo=_dt.timezone.utc)
     end = _dt.datetime(year + 1, 1, 1, tzinfo=_dt.timezone.utc)
@@ -142,11 +144,11 @@ def rental_pivot(rentals: DataFrame, towns: DataFrame, vehicles=VEHICLES) -> Dat
 
 
 def age_band(birth: str, bands=AGE_BANDS, as_of=AS_OF, unknown: str = "unknown"):
-    """Label of the age band on ``as_of``; ``unknown`` for a NULL birth date."""
+    """Label of the age band on ``as_of``; ``unknown`` for a NULL birth date, the lowest for a later one."""
     expr = F.when(F.col(birth).isNull(), F.lit(unknown))
     for lower, label in reversed(bands):
         expr = expr.when(F.col(birth) <= cutoff_for_age(lower, as_of), F.lit(label))
-    return expr
+    return expr.otherwise(F.lit(bands[0][1]))
 
 
 def guest_demographics(guests: DataFrame, bands=AGE_BANDS, as_of=AS_OF) -> DataFrame:

@@ -80,9 +80,9 @@ def write_batch(df: DataFrame, version_path: str, batch: str) -> None:
 
 
 def batches(spark: SparkSession, version_path: str):
-    """Names of the batches of a version."""
+    """Names of the completely written batches of a version."""
     return sorted(n[len("batch="):] for n in _children(spark, version_path)
-                  if n.startswith("batch="))
+                  if n.startswith("batch=") and path_exists(spark, f"{version_path}/{n}/_SUCCESS"))
 
 
 def read_version(spark: SparkSession, version_path: str, schema=None,

@@ -6,6 +6,9 @@ points at shared storage.  Nothing is written to machine-local temporary
 folders.
 """
 
+import hashlib
+import json
+
 from pyspark.sql import SparkSession
 
 
@@ -46,3 +49,40 @@ def storage_root(spark: SparkSession, root: str = None) -> str:
     if root:
         return root.rstrip("/")
     return ensure_checkpoint_dir(spark).rstrip("/") + "/equilens"
+
+
+def file_states(spark: SparkSession, pattern: str) -> dict:
+    """Size and modification time of every data file under the paths that match ``pattern``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = {}
+    for top in files.globStatus(path) or []:
+        rest = files.listFiles(top.getPath(), True)
+        while rest.hasNext():
+            state = rest.next()
+            if state.getPath().getName()[0] not in "_.":
+                found[state.getPath().toString()] = [state.getLen(), state.getModificationTime()]
+    return found
+
+
+def input_fingerprint(spark: SparkSession, pattern: str) -> str:
+    """A short name that changes whenever a file under ``pattern`` is added, removed or rewritten."""
+    states = json.dumps(file_states(spark, pattern), sort_keys=True)
+    return hashlib.sha1(states.encode("utf-8")).hexdigest()[:16]
+
+
+def read_text(spark: SparkSession, path: str):
+    """The text of a small file in shared storage, or None if there is none."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(place):
+        return None
+    return "".join(r.value for r in spark.read.text(path, wholetext=True).collect())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write or replace a small text file in shared storage."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(place, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
