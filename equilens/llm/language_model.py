@@ -251,7 +251,7 @@ def score(docs: DataFrame, model: Katz) -> DataFrame:
                 base = np.bincount(found.row, np.log10((count + 0.1) / size), n) + np.log10((end_count + 0.1) / size)
                 rare = kind == RARE
                 own = np.where(held, np.log10(np.maximum(word_discounts.of(count), 1e-9) * kept_scale / kept), np.log10(unseen)) - rare_log
-                total = np.bincount(found.row[rare], own[rare], n)
+                total = np.zeros(n) + np.bincount(found.row[rare], own[rare], n)
                 known = np.bincount(found.row[held], minlength=n) + (end_count > 0)
                 row, pair = pairs(found, kind)
                 at, there = _find(pair_keys, pair.astype(np.uint64))

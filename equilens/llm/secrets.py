@@ -87,8 +87,8 @@ def _disguised(text: str, start: int, end: int, rng: np.random.Generator) -> str
 def fit(findings: list[tuple[str, int, int, int]], recall: float = 0.95, filters: int = 24, width: int = 5, steps: int = 600, seed: int = 13) -> SecretModel | None:
     """Train on labelled findings (text, start, end, 1 for a secret or 0).
 
-    True findings are also shown with values in other alphabets, and without
-    the text before them, so that the value itself must tell; ordinary words
+    True findings are also shown with values in other alphabets, and after
+    ordinary text, so that the value itself must tell; ordinary words
     are also shown in capitals. A fifth is held
     out: it sets the temperature of the probabilities, and the threshold, the
     highest that still finds a share of `recall` of its secrets, but 0.5 at
@@ -99,7 +99,7 @@ def fit(findings: list[tuple[str, int, int, int]], recall: float = 0.95, filters
     for text, start, end, label in findings:
         shown = [view(text, start, end)]
         if label:
-            shown += [_disguised(text, start, end, rng), " " * BEFORE + _disguised(text, start, end, rng)[BEFORE:]]
+            shown += [_disguised(text, start, end, rng), text[end:][-BEFORE:].rjust(BEFORE) + _disguised(text, start, end, rng)[BEFORE:]]
         else:
             shown.append(view(text.upper(), start, end) if len(text.upper()) == len(text) else shown[0])
         views += shown
