@@ -261,6 +261,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     cross = cross.select(F.col("a_node").alias("a"), F.col("b_node").alias("b"), "a_n").groupBy("a", "b").agg(F.count("*").alias("count"), F.first("a_n").alias("n"))
     cross = written(cross.where(F.col("count") >= least).select("a", "b"), "cross")
     large = around.where(F.col("size") > SMALL).join(tied, "node", "left").select("centre", "node", F.coalesce("component", "node").alias("component"))
+    busy = members.groupBy("node", "n").count().where(F.col("count") >= least).select("node")
+    large = large.join(busy, "node", "left_semi")
     apart = large.groupBy("centre").agg(F.count("*").alias("nodes"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     large = written(large.join(apart.select("centre", "nodes"), "centre"), "large")
     items = sets(cross.select("a"), cross.select("b"), large.select("node"))

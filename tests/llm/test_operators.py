@@ -233,7 +233,7 @@ def test_pages_keep_the_article_only(spark):
 def test_secrets_by_rule_and_by_network(spark, docs, nothing):
     rng = random.Random(11)
     key = lambda n: "".join(rng.choices("0123456789abcdef", k=n))  # made-up credentials
-    rows = [(i, f'{prose(rng, n=80)} token = "{key(40)}" {prose(rng, n=9)}') for i in range(150)]
+    rows = [(i, f'{prose(rng, n=80)} token = "{key(40)}" {prose(rng, n=9)} {"".join(rng.choices(SYLLABLES["xx"], k=8))}') for i in range(150)]
     frame = spark.createDataFrame(rows, "doc_id bigint, text string")
     model = secrets.train_secret_model(secrets.label_findings(frame))
     unruly = "".join(rng.choices("ABCDEFGHJKMNPQRSTUVWXYZabcdefghijkmnpqrstuvwxyz23456789", k=40))
