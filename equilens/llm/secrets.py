@@ -90,9 +90,9 @@ def fit(findings: list[tuple[str, int, int, int]], recall: float = 0.95, filters
     True findings are also shown with values in other alphabets, and after
     ordinary text, so that the value itself must tell; ordinary words
     are also shown in capitals. A fifth is held
-    out: it sets the temperature of the probabilities, and the threshold, the
-    highest that still finds a share of `recall` of its secrets, but 0.5 at
-    least. None unless both labels occur five times or more.
+    out: it sets the temperature of the probabilities, and the threshold:
+    halfway between its likeliest ordinary word and the score that a share
+    of `recall` of its secrets reaches, never above the latter or below 0.5. None unless both labels occur five times or more.
     """
     rng = np.random.default_rng(seed)
     views, labels = [], []
@@ -132,8 +132,11 @@ def fit(findings: list[tuple[str, int, int, int]], recall: float = 0.95, filters
     if held:
         choices = np.geomspace(0.5, 8, 60)
         model.temperature = float(choices[np.argmin([np.logaddexp(0, -(2 * y - 1) * logits / t).mean() for t in choices])])
-    found = np.sort(1 / (1 + np.exp(-np.clip(logits[y == 1] / model.temperature, -30, 30))))
-    model.threshold = max(0.5, float(found[int((1 - recall) * len(found))]) if len(found) else 1.0)
+    found = np.sort(logits[y == 1])
+    enough = found[int((1 - recall) * len(found))] if len(found) else 30.0
+    other = logits[y == 0].max() if (y == 0).any() else enough
+    middle = min(enough, (enough + other) / 2) / model.temperature
+    model.threshold = max(0.5, float(1 / (1 + np.exp(-np.clip(middle, -30, 30)))))
     return model
 
 
@@ -166,7 +169,7 @@ def label_findings(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(read, "doc_id bigint, text string, start int, end int, label int")
 
 
-def train_secret_model(findings: DataFrame, per_label: int = 4000) -> SecretModel | None:
+def train_secret_model(findings: DataFrame, per_label: int = 12_000) -> SecretModel | None:
     """Fit on about `per_label` rows of each label of `findings` (doc_id, text, start, end, label)."""
     rows = balanced_sample(findings, "label", per_label).collect()
     return fit([(r.text, r.start, r.end, r.label) for r in sorted(rows, key=lambda r: (r.doc_id is None, tuple(r)))])
