@@ -15,7 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from equilens.llm.components import connected_components
@@ -23,9 +23,10 @@ from equilens.llm.shared import add_blocks, blocks, written
 from equilens.llm.tokens import mix, shingles, words
 
 SLOTS = 1 << 20  # shingle frequencies are counted in this many slots
-SMALL = 50  # nodes of a signature up to which it is joined with itself
+SMALL = 50  # rows of a signature up to which it is joined with itself
 BLOCK_NODES = 500
 _SEEN = 1 << 23  # bits of the filter on documents whose sets are needed
+_RECENT = 1 << 16  # sets that a task remembers, to give the signatures of copies once
 
 
 def misses(n: np.ndarray, percent: int) -> np.ndarray:
@@ -124,16 +125,24 @@ def _profile(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
 
 
 def _signature_table(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
+    """(signature, node, n) of every node; a task mostly leaves out copies of texts it has had."""
     flags = docs.sparkSession.sparkContext.broadcast(np.packbits(frequent))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = np.unpackbits(flags.value).astype(bool)
+        recent = np.zeros(_RECENT, np.int64)
         for batch in batches:
             for found in words(batch.column(1)):
                 row, value = shingles(found, size)
+                node = _set_ids(row, value, found.n_rows)
+                new = np.zeros(found.n_rows, bool)
+                new[np.unique(node, return_index=True)[1]] = True
+                new &= recent[node & (_RECENT - 1)] != node
+                recent[node & (_RECENT - 1)] = node
+                row, value = row[new[row]], value[new[row]]
                 r, signature = signatures(row, value, found.n_rows, often, percent)
                 n = np.bincount(row, minlength=found.n_rows).astype(np.int32)
-                yield _batch(signature=signature.view(np.int64), node=_set_ids(row, value, found.n_rows)[r], n=n[r])
+                yield _batch(signature=signature.view(np.int64), node=node[r], n=n[r])
 
     return docs.mapInArrow(read, "signature bigint, node bigint, n int")
 
@@ -235,17 +244,15 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     profile, frequent = _profile(docs, size)
     found = written(_signature_table(docs, size, percent, frequent), "signatures")
-    shared = found.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("signature")
-    members = written(found.join(shared.hint("shuffle_hash"), "signature").distinct(), "members")
+    shared = found.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("size")).where("low < high").select("signature", "size")
+    members = found.join(shared.hint("shuffle_hash"), "signature").distinct()
+    members = written(members.withColumn("weight", F.sum("size").over(Window.partitionBy("node"))), "members")
     least = 1 + F.floor(F.col("n") / 25)
 
     def sets(*nodes: DataFrame) -> DataFrame:
         wanted = reduce(DataFrame.unionByName, [x.toDF("node") for x in nodes]).distinct()
         return written(_sets(docs, size, written(profile.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "wanted")), "sets")
 
-    members = members.join(members.groupBy("signature").agg(F.count("*").alias("size")), "signature")
-    weight = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    members = written(members.join(weight, "node"), "weighted-members")
     centre = members.groupBy("signature").agg(F.max(F.struct("weight", "node")).node.alias("centre"))
     around = members.join(centre, "signature").groupBy("node", "n", "centre").agg(F.count("*").alias("count"), F.max("size").alias("size"))
     around = written(around, "around")
