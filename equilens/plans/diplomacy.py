@@ -89,7 +89,7 @@ def preview(raw: DataFrame, n: int = 10) -> DataFrame:
 
 def with_listed_gender(p: DataFrame) -> DataFrame:
     """Rows the gender codebook join keeps (a NULL code is looked up as 99)."""
-    return p.where(F.coalesce(F.col("gender"), F.lit(UNKNOWN_GENDER)).isin(list(GENDER_LABELS)))
+    return p.where(F.col("gender").isNull() | F.col("gender").isin(list(GENDER_LABELS)))
 
 
 def _listed(column, labels):
