@@ -17,7 +17,6 @@ from equilens.llm.tokens import words as byte_words
 
 PASSAGE = 32  # words; two neighbouring passages are compared with an item at a time
 RANK = 64
-COMMON = 0.003  # terms in more than this share of all passages carry no weight
 COSINE = 0.3
 SURE, PARAPHRASE = 0.8, 0.65  # shares of an item's words found in order
 ANSWER_WORDS = 4
@@ -100,9 +99,7 @@ def latent_space(docs: DataFrame, items: Items, rank: int = RANK, seed: int = 3)
 
     counts = corpus_sum(docs, frequency, size + 1, "float64")
     n = max(counts[size], 1.0)
-    weight = np.maximum(0, np.log(n * COMMON + 1) - np.log(np.maximum(counts[:size], 1)))
-    if not weight.any():
-        weight[:] = 1
+    weight = np.log1p(n / np.maximum(counts[:size], 1))  # never 0: an item may itself be in many passages
     rank = min(rank, size)
     test = np.random.default_rng(seed).normal(size=(size, rank)).astype(np.float32)
 

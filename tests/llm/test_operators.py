@@ -208,6 +208,14 @@ def test_benchmark_items_are_found_whole_and_reworded(spark, docs, nothing):
     assert decontamination.find_benchmark_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_a_widespread_benchmark_item_is_found_in_every_document(spark):
+    rng = random.Random(12)
+    items = [(i, " ".join(f"{w}{i}" for w in prose(rng, n=30).split())) for i in range(4)]
+    rows = [(i, f"{prose(rng, n=70)} {items[0][1] if i % 3 == 0 else items[1][1] if i == 1 else ''} {prose(rng, n=70)}") for i in range(90)]
+    found = decontamination.find_benchmark_items(spark.createDataFrame(rows, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == sorted([(i, 0) for i in range(0, 90, 3)] + [(1, 1)])
+
+
 def test_common_subsequence_matches_the_table_method():
     rng = random.Random(9)
     for _ in range(50):
