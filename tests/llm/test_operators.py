@@ -238,6 +238,11 @@ def test_pages_keep_the_article_only(spark):
     assert found[60] == found[61] == ""
 
 
+def test_only_whole_element_names_are_skipped():
+    page = "<p>One<svg-icon>two</svg-icon><p>three <svg class='a>b'/>four<object-view></object-view><p>five<svg width=1><text>no</text></svg> six<script>no</script>"
+    assert [text for _, text, _ in html_text.blocks(page)] == ["One", "two", "three four", "five six"]
+
+
 def test_secrets_by_rule_and_by_network(spark, docs, nothing):
     rng = random.Random(11)
     key = lambda n: "".join(rng.choices("0123456789abcdef", k=n))  # made-up credentials
