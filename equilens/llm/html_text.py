@@ -28,7 +28,7 @@ _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*/>|<(script|style|noscript|template|textarea|svg|iframe|object)(?=[\s/>]|\Z).*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""",
     re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_DEPTH = 8  # innermost elements of a path that are read
+_DEPTH = 8  # innermost elements of a path whose names are all read; of the others, those in MAIN and OTHER are
 
 Block = tuple[tuple[str, ...], str, float]  # names on the path, text, share of the text in links
 
@@ -40,7 +40,7 @@ def blocks(page: str) -> list[Block]:
     empty blocks are left out. Unclosed and misplaced tags are tolerated.
     """
     out: list[Block] = []
-    open_tags: list[tuple[str, tuple[str, ...]]] = []
+    open_tags: list[tuple[str, tuple[str, ...], tuple[str, ...]]] = []  # element, its names, names in MAIN and OTHER up to it
     parts: list[str] = []
     linked = 0
 
@@ -48,7 +48,8 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            path = tuple(name for _, names in open_tags[-_DEPTH:] for name in names)
+            outer = open_tags[-_DEPTH - 1][2] if len(open_tags) > _DEPTH else ()
+            path = (*outer, *(name for _, names, _ in open_tags[-_DEPTH:] for name in names))
             out.append((path, text, min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
@@ -57,7 +58,7 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         if raw:
             parts.append(html.unescape(raw) if "&" in raw else raw)
-            if any(tag == "a" for tag, _ in open_tags[-3:]):
+            if any(tag == "a" for tag, _, _ in open_tags[-3:]):
                 linked += len(parts[-1])
 
     at = 0
@@ -76,13 +77,15 @@ def blocks(page: str) -> list[Block]:
             if place is not None:
                 del open_tags[place:]
         elif tag not in VOID:
-            if tag not in INLINE:  # a new block ends an open paragraph, and an item the item before
-                closes = {"p", tag} if tag in ("li", "td", "th", "tr", "dt", "dd", "option") else {"p"}
+            if tag not in INLINE:  # a new block ends an open paragraph, an item the item before, and the body the head
+                closes = {"p", tag} if tag in ("li", "td", "th", "tr", "dt", "dd", "option") else {"p", "head"} if tag == "body" else {"p"}
                 place = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] not in INLINE), None)
                 if place is not None and open_tags[place][0] in closes:
                     del open_tags[place:]
             names = [x for m in _NAMES.findall(found[4]) for x in re.split(r"[\s_-]+", "".join(m).lower()) if x]
-            open_tags.append((tag, (tag, *names)))
+            held = open_tags[-1][2] if open_tags else ()
+            new = [x for x in dict.fromkeys((tag, *names)) if (x in MAIN or x in OTHER) and x not in held]
+            open_tags.append((tag, (tag, *names), (*held, *new) if new else held))
     add(page[at:])
     end()
     return out

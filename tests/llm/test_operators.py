@@ -243,6 +243,12 @@ def test_only_whole_element_names_are_skipped():
     assert [text for _, text, _ in html_text.blocks(page)] == ["One", "two", "three four", "five six"]
 
 
+def test_deeply_nested_blocks_keep_their_part_of_the_page():
+    deep = "<div>" * 12 + "<b><i>{}" + "</div>" * 12
+    page = f"<html><head><title>t</title><body><article>{deep.format('short')}</article><div class='comments'>{deep.format('long ' * 60)}</div>"
+    assert [html_text.expected(path, text) for path, text, _ in html_text.blocks(page)] == [0, 1, 0]
+
+
 def test_secrets_by_rule_and_by_network(spark, docs, nothing):
     rng = random.Random(11)
     key = lambda n: "".join(rng.choices("0123456789abcdef", k=n))  # made-up credentials
