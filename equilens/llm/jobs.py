@@ -8,10 +8,14 @@ well they generalise.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilens.llm import bpe, decontamination, exact_duplicates, html_text, language, language_model, near_duplicates, quality, secrets, toxicity
+from equilens.llm import (
+    bpe, decontamination, exact_duplicates, fill_in_middle, html_text, language, language_model, near_duplicates, quality, secrets, token_files, toxicity)
+from equilens.sources.storage import storage_root
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -108,3 +112,21 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _documents(spark, tables_dir)
     model = quality.train_quality_model(docs, _labelled(spark, tables_dir))
     return quality.score_quality(docs, model).select("doc_id", share(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def index_token_files(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Write every document's ids to token files, and read back where each document stands in them.
+
+    `vocabulary` is a tokenizer file, by default byte_bpe_50k.json in the
+    folder named by TOKENIZER_DIR. Each run writes a new folder.
+    """
+    path = f"{storage_root(spark)}/llm/token-files-{uuid.uuid4().hex}"
+    token_files.write_token_files(_documents(spark, tables_dir), path, vocabulary)
+    return token_files.document_index(spark, path)
+
+
+def infilling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document is cut for infilling, with digests of its new form and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(_documents(spark, tables_dir))
+    back = fill_in_middle.restored(F.col("form"), F.col("output"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))
