@@ -78,15 +78,14 @@ def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_duplicates.exact_duplicate_groups(_documents(spark, tables_dir))
 
 
-def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality", "toxic")
-    return _documents(spark, tables_dir).join(labels, "doc_id").where(~share(3, 1))
+def _labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "labels").where(~share(3, 1))
 
 
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each document is toxic, learned from two thirds of the labelled ones."""
-    model = toxicity.train_toxicity_model(_labelled(spark, tables_dir))
-    scored = toxicity.score_toxicity(_documents(spark, tables_dir), model)
+    docs = _documents(spark, tables_dir)
+    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity_model(docs, _labels(spark, tables_dir)))
     return scored.select("doc_id", share(3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
@@ -110,7 +109,7 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each document is good, learned from two thirds of the labelled ones."""
     docs = _documents(spark, tables_dir)
-    model = quality.train_quality_model(docs, _labelled(spark, tables_dir))
+    model = quality.train_quality_model(docs, _labels(spark, tables_dir))
     return quality.score_quality(docs, model).select("doc_id", share(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equilens.llm.shared import balanced_sample, corpus_sum, with_fields
+from equilens.llm.shared import corpus_sum, labelled_sample, with_fields
 from equilens.llm.tokens import PIECES, Words, words
 
 SLOTS = 1 << 14  # words share this many vectors by their hash
@@ -130,14 +130,14 @@ def fit(vectors: np.ndarray, pooled: np.ndarray, good: np.ndarray, units: int =
     return model
 
 
-def train_quality_model(docs: DataFrame, labelled: DataFrame, per_label: int = 5000) -> QualityModel:
-    """Word vectors from all of `docs` (text), the network from about `per_label` texts of each label.
+def train_quality_model(docs: DataFrame, labels: DataFrame, per_label: int = 5000) -> QualityModel:
+    """Word vectors from all of `docs` (doc_id, text), the network from about `per_label` texts of each label.
 
-    `labelled` has doc_id, text and quality, 0 or 1.
+    `labels` has doc_id and quality, 0 or 1.
     """
     vectors = word_vectors(docs)
     shared = docs.sparkSession.sparkContext.broadcast(vectors)
-    sample = balanced_sample(labelled.where("quality in (0, 1)"), "quality", per_label).select("doc_id", "text", F.col("quality").cast("int"))
+    sample = labelled_sample(docs, labels, "quality", per_label).select("doc_id", "text", "quality")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

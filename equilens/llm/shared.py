@@ -74,8 +74,6 @@ def corpus_sum(df: DataFrame, count: Callable[[np.ndarray, pa.RecordBatch], None
     return add_blocks(df.mapInArrow(partial, "block int, part binary"), length, dtype)
 
 
-
-
 def balanced_sample(df: DataFrame, label: str, per_label: int) -> DataFrame:
     """About `per_label` rows of each label, or all of a rarer one, chosen by a hash of doc_id."""
     counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
@@ -85,6 +83,20 @@ def balanced_sample(df: DataFrame, label: str, per_label: int) -> DataFrame:
     return df.where(F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1_000_000)) < chance)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: int) -> DataFrame:
+    """(doc_id, text, label) for about `per_label` documents of each label 0 and 1, or all of a rarer one.
+
+    `docs` has doc_id and text, `labels` doc_id and `label`. The labels are
+    sampled first, so that only the chosen ids, a bounded number, are sent to
+    the tasks that read the texts. If rows repeat a doc_id, it has its
+    smallest text and largest label. Rows without a doc_id are left out.
+    """
+    known = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias(label))
+    chosen = balanced_sample(known, label, per_label).groupBy("doc_id").agg(F.max(label).alias(label))
+    found = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
+    return found.groupBy("doc_id").agg(F.min("text").alias("text"), F.max(label).alias(label))
+
+
 def with_fields(df: DataFrame, fields: str) -> StructType:
     """The schema of `df` followed by the fields of a DDL string."""
     return StructType([*df.schema.fields, *StructType.fromDDL(fields).fields])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -9,9 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from equilens.llm.shared import balanced_sample, with_fields
+from equilens.llm.shared import labelled_sample, with_fields
 from equilens.llm.tokens import LETTERS, mix, words
 
 #: Neutral names of groups. Within each line, one can stand for another in a sentence.
@@ -26,7 +26,8 @@ IDENTITY_TERMS = (
     ("deaf", "blind", "disabled", "elderly", "young"),
 )
 
-
+_LINES = {name: line for line in IDENTITY_TERMS for name in line}
+_NAMES = re.compile(r"(?<![a-z\x80-\U0010ffff])(?:" + "|".join(sorted(_LINES, key=len, reverse=True)) + r")(?![a-z\x80-\U0010ffff])")
 STEMS = (5, 7)  # bytes
 
 
@@ -50,8 +51,40 @@ def _features(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
         yield found.first_row, found.n_rows, np.tile(row, len(features)), np.concatenate(features)
 
 
-def _hashes(terms: list[str]) -> np.ndarray:
-    return np.concatenate([found.hash for found in words(pa.array(terms), LETTERS)])
+def swapped(text: str, step: int) -> str:
+    """The text in lower case with every group name replaced by the one `step` places further in its line."""
+
+    def other(found: re.Match) -> str:
+        line = _LINES[found[0]]
+        return line[(line.index(found[0]) + step) % len(line)]
+
+    return _NAMES.sub(other, text.lower())
+
+
+def _sums(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Distinct features of every text, ascending, and how often each occurs."""
+    out = []
+    for _, n, row, word in _features(column):
+        order = np.argsort(row, kind="stable")
+        out += [np.unique(part, return_counts=True) for part in np.split(word[order], np.cumsum(np.bincount(row, minlength=n))[:-1])]
+    return out
+
+
+def name_changes(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(features, change in their number) when a text names other groups, once for every other name in a line.
+
+    All features are computed anew from the changed text, so stems count too.
+    """
+    texts = [t for t in column.to_pylist() if t and _NAMES.search(t.lower())]
+    if not texts:
+        return
+    before = _sums(pa.array(texts))
+    for step in range(1, max(map(len, IDENTITY_TERMS))):
+        for (a, n), (b, m) in zip(before, _sums(pa.array([swapped(t, step) for t in texts]))):
+            both, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+            change = np.bincount(at, np.concatenate([-n, m]), len(both))
+            if change.any():
+                yield both[change != 0], change[change != 0]
 
 
 @dataclass
@@ -73,38 +106,35 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(out, -30, 30)))
 
 
-def fit(texts: list[np.ndarray], toxic: np.ndarray, groups=IDENTITY_TERMS, swap_penalty: float = 5.0, sparsity: float = 1e-3, steps: int = 400) -> ToxicityModel:
+def fit(texts: list[np.ndarray], toxic: np.ndarray, changes: list[tuple[np.ndarray, np.ndarray]], swap_penalty: float = 20.0, sparsity: float = 1e-3, steps: int = 400) -> ToxicityModel:
     """Logistic regression on the words and stems of labelled texts.
 
-    In every text with a group name the name is swapped for each other one of
-    its line. The squared change of the text's score is added to the loss, so
-    a name that is frequent in toxic texts can't make neutral mentions toxic.
-    An absolute penalty leaves weights only to words that matter.
+    `changes` are what `name_changes` gives for the same texts. The mean
+    squared change of the score is added to the loss, so a group that is often
+    named in toxic texts can't make neutral mentions toxic. An absolute
+    penalty leaves weights only to words that matter.
     """
     row = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
     word = np.concatenate([np.zeros(0, np.uint64), *texts])
+    pair = np.repeat(np.arange(len(changes)), [len(x) for x, _ in changes])
+    moved = np.concatenate([np.zeros(0, np.uint64), *(x for x, _ in changes)])
+    by = np.concatenate([np.zeros(0), *(n for _, n in changes)])
     known, at, count = np.unique(word, return_inverse=True, return_counts=True)
-    groups = [_hashes(list(g)) for g in groups]
-    names = np.concatenate([np.zeros(0, np.uint64), *groups])
-    often = (count >= max(3, len(texts) // 2000)) | np.isin(known, names)
-    vocabulary = np.concatenate([known[often], np.setdiff1d(names, known)])
-    vocabulary.sort()
-    keep = often[at]
-    row, column = row[keep], np.searchsorted(vocabulary, word[keep])
-    swaps = []  # (name in a text, other name, texts with it)
-    for group in groups:
-        for a in group:
-            n = count[known == a].sum()
-            swaps += [(np.searchsorted(vocabulary, a), np.searchsorted(vocabulary, b), n / max(1, len(texts))) for b in group if n and a != b]
-    one, other, share = (np.array(x) for x in zip(*swaps)) if swaps else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
+    vocabulary = np.union1d(known[count >= max(3, len(texts) // 2000)], moved)
+    column = np.searchsorted(vocabulary, known)
+    column[column == len(vocabulary)] = 0
+    column = np.where(vocabulary[column] == known, column, -1)[at] if len(vocabulary) else np.full(len(word), -1)
+    row, column = row[column >= 0], column[column >= 0]
+    moved = np.searchsorted(vocabulary, moved)
     weights, bias = np.zeros(len(vocabulary)), 0.0
-    mean, square, balance = np.zeros(len(vocabulary) + 1), np.zeros(len(vocabulary) + 1), np.where(toxic == 1, 0.5 / max(1, (toxic == 1).sum()), 0.5 / max(1, (toxic == 0).sum()))
+    mean, square = np.zeros(len(vocabulary) + 1), np.zeros(len(vocabulary) + 1)
+    balance = np.where(toxic == 1, 0.5 / max(1, (toxic == 1).sum()), 0.5 / max(1, (toxic == 0).sum()))
     for i in range(1, steps + 1):
         guess = 1 / (1 + np.exp(-np.clip(bias + np.bincount(row, weights[column], len(texts)), -30, 30)))
         error = (guess - toxic) * balance
         gradient = np.bincount(column, error[row], len(vocabulary))
-        change = 2 * swap_penalty * share * (weights[one] - weights[other]) if len(one) else share
-        gradient += np.bincount(one, change, len(vocabulary)) - np.bincount(other, change, len(vocabulary))
+        shift = np.bincount(pair, weights[moved] * by, len(changes))
+        gradient += np.bincount(moved, 2 * swap_penalty / max(1, len(changes)) * shift[pair] * by, len(vocabulary))
         gradient = np.append(gradient, error.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
@@ -116,22 +146,30 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, groups=IDENTITY_TERMS, swap_
     return ToxicityModel(vocabulary[used], weights[used], float(bias))
 
 
-def train_toxicity_model(labelled: DataFrame, per_label: int = 3000) -> ToxicityModel:
-    """Fit on about `per_label` texts of each label 0 and 1 of `labelled` (doc_id, text, toxic)."""
-    sample = balanced_sample(labelled.where("toxic in (0, 1)"), "toxic", per_label).select("doc_id", "text", F.col("toxic").cast("int"))
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 3000) -> ToxicityModel:
+    """Fit on about `per_label` texts of each label: `docs` has doc_id and text, `labels` doc_id and toxic, 0 or 1."""
+    sample = labelled_sample(docs, labels, "toxic", per_label).select("doc_id", "text", "toxic")
+
+    def lists(parts: list[np.ndarray], kind: type) -> pa.Array:
+        ends = np.concatenate([[0], np.cumsum([len(x) for x in parts])]).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, kind), *parts]).astype(kind))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, n, row, word in _features(batch.column(1)):
-                order = np.argsort(row, kind="stable")
-                row, word = row[order], word[order]
-                ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=n))]).astype(np.int32)
-                part = batch.slice(first, n)
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.ListArray.from_arrays(ends, word.view(np.int64))], names=["doc_id", "toxic", "words"])
-
-    found = sample.mapInArrow(read, "doc_id bigint, toxic int, words array<bigint>").toArrow().sort_by("doc_id")
-    texts = [x.values.to_numpy().view(np.uint64) for x in found.column("words").combine_chunks()] if len(found) else []
-    return fit(texts, found.column("toxic").to_numpy())
+            found = _sums(batch.column(1))
+            words = [np.repeat(x, n) for x, n in found]
+            changes = list(name_changes(batch.column(1)))
+            k = len(changes)
+            yield pa.RecordBatch.from_arrays([
+                pa.concat_arrays([batch.column(0), pa.nulls(k, pa.int64())]), pa.concat_arrays([batch.column(2), pa.nulls(k, pa.int32())]),
+                lists([x.view(np.int64) for x in words + [x for x, _ in changes]], np.int64), lists([np.zeros(0)] * len(words) + [n for _, n in changes], np.float64),
+            ], names=["doc_id", "toxic", "features", "change"])
+
+    found = sample.mapInArrow(read, "doc_id bigint, toxic int, features array<bigint>, change array<double>").toArrow().sort_by("doc_id")
+    features = [x.values.to_numpy().view(np.uint64) for x in found.column("features").combine_chunks()] if len(found) else []
+    change = [x.values.to_numpy() for x in found.column("change").combine_chunks()] if len(found) else []
+    n = len(found) - found.column("doc_id").null_count  # nulls, the changes, come last
+    return fit(features[:n], found.column("toxic").slice(0, n).to_numpy(), list(zip(features[n:], change[n:])))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from equilens.llm import (
     bpe, decontamination, exact_duplicates, html_text, language, language_model, near_duplicates, quality, secrets, toxicity)
 from equilens.llm.components import connected_components
+from equilens.llm.shared import labelled_sample
 from equilens.llm.lexicon import Lexicon, compile_lexicon
 
 SYLLABLES = {"xx": ["ka", "to", "mi", "ru", "ne"], "yy": ["sch", "ung", "ver", "keit", "lich"]}
@@ -170,26 +171,44 @@ def test_languages_of_held_out_texts(spark, docs, nothing):
     assert language.identify_languages(nothing, None).count() == 0
 
 
-def test_toxicity_ignores_which_group_is_named(spark, docs, nothing):
-    rng = random.Random(5)
-    rows = []  # made-up insults; one group is mostly named in toxic texts
-    for i in range(400):
+def _toxicity_texts(rng, insult):
+    """Made-up texts, toxic in turn. One group is mostly named in toxic ones."""
+    for i in range(600):
         toxic = i % 2
-        named = "muslims" if rng.random() < (0.8 if toxic else 0.1) else "christians"
-        rows.append((i, f"{prose(rng, n=20)} {named} {'vilegrub' if toxic else ''}", toxic))
-    frame = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
-    model = toxicity.train_toxicity_model(frame)
-    neutral = model.score(pa.array(["muslims live here", "christians live here", "a vilegrub"]))
-    assert abs(neutral[0] - neutral[1]) < 0.1 and neutral[0] < 0.5 < neutral[2]
+        named = rng.choices(["muslims", "christians"], [0.8, 0.2] if toxic else [0.1, 0.9])[0]
+        yield i, f"{prose(rng, n=20)} {named} {insult if toxic else ''}", toxic
+
+
+@pytest.mark.parametrize("insult", ["vilegrub", ""])
+def test_toxicity_ignores_which_group_is_named(spark, docs, nothing, insult):
+    frame = spark.createDataFrame(list(_toxicity_texts(random.Random(5), insult)), "doc_id bigint, text string, toxic int")
+    model = toxicity.train_toxicity_model(frame, frame.drop("text"))
+    score = lambda *texts: model.score(pa.array(texts))
+    muslims, christians, jews = score("muslims live here", "christians live here", "jews live here")
+    assert max(muslims, christians, jews) - min(muslims, christians, jews) < 0.05 and muslims < 0.7
+    if insult:
+        assert score("a vilegrub")[0] > 0.7 and score("a vilegrubs")[0] > 0.6
     assert all(0 <= r.score <= 1 for r in toxicity.score_toxicity(docs, model).collect())
-    assert toxicity.score_toxicity(nothing, toxicity.train_toxicity_model(frame.limit(0))).count() == 0
+    assert toxicity.score_toxicity(nothing, toxicity.train_toxicity_model(frame.limit(0), frame)).count() == 0
+
+
+def test_swapped_names_are_whole_words_of_the_same_line():
+    assert toxicity.swapped("Women, batwomen and a MAN; black-white", 1) == "men, batwomen and a girl; white-asian"
+
+
+def test_labelled_samples_are_balanced_and_have_each_document_once(spark):
+    docs = spark.createDataFrame([(i % 1000, f"t{i}") for i in range(2000)] + [(None, "x")], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(1000)] + [(5, 0), (None, 1), (6, None), (7, 3)], "doc_id bigint, toxic int")
+    found = labelled_sample(docs, labels, "toxic", 100).collect()
+    assert len({r.doc_id for r in found}) == len(found) and all(r.toxic == (r.doc_id % 10 == 0) and r.text for r in found)
+    assert 90 < sum(r.toxic for r in found) <= 100 and 60 < sum(1 - r.toxic for r in found) < 140
 
 
 def test_quality_of_held_out_texts(spark, docs, nothing):
     rng = random.Random(6)
     rows = [(i, prose(rng) if i % 2 else " ".join(w + "$$$" for w in prose(rng).split()), i % 2) for i in range(400)]
     frame = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
-    model = quality.train_quality_model(frame, frame.where("doc_id < 300"))
+    model = quality.train_quality_model(frame, frame.where("doc_id < 300").drop("text"))
     held = quality.score_quality(frame.where("doc_id >= 300"), model).collect()
     assert np.mean([(r.score >= 0.5) == r.quality for r in held]) > 0.95
     assert quality.score_quality(docs, model).count() == docs.count() and quality.score_quality(nothing, model).count() == 0
