@@ -34,7 +34,9 @@ FILE_IDS = 1 << 22
 _MARK = int.from_bytes(b"idarray1", "little")
 _HEAD = 8
 _STEP = 256  # every so many set bits have a stored place
-_REMEMBERED, _SHORT = 200_000, 64  # pieces whose ids a task holds on to, and their most bytes
+_SLICE = 1 << 22  # bytes of text that are encoded at a time
+_REMEMBERED, _SHORT = 300_000, 64  # pieces whose ids a process holds on to, and their most characters
+_RUN = 2000  # pieces
 _ONES = np.array([bin(b).count("1") for b in range(256)], np.uint8)
 _GRAPHIC = np.zeros(256, bool)
 _GRAPHIC[33:127] = True
@@ -129,16 +131,6 @@ def pack_file(part: int, start: int, doc_ids: pa.Array, ends: np.ndarray, ids: n
     return b"".join([head.tobytes(), AscendingIntegers.pack(ends.astype(np.uint64)), AscendingIntegers.pack(names), ids.astype(f"<u{width}").tobytes()])
 
 
-@lru_cache(1)
-def _tokenizer(settings: str):
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-    from tokenizers import Tokenizer
-
-    out = Tokenizer.from_str(settings)
-    out.no_truncation(), out.no_padding()
-    return out
-
-
 class PieceEncoder:
     """Encodes columns of text with a byte-level tokenizer, each distinct piece once.
 
@@ -148,39 +140,68 @@ class PieceEncoder:
     """
 
     def __init__(self, settings: str):
-        self.tokenizer, self.known = _tokenizer(settings), {}
-
-    def _ids(self, pieces: list[str]) -> list[bytes]:
-        known = self.known
-        new = [p for p in pieces if p not in known]
-        if new:
-            if len(known) > _REMEMBERED:
-                known.clear()
-                new = pieces
-            found = self.tokenizer.encode_batch(new, add_special_tokens=False)
-            known.update((p, np.array(x.ids, np.uint32).tobytes()) for p, x in zip(new, found))
-        out = [known[p] for p in pieces]
-        for p in new:
-            if len(p) > _SHORT:
-                del known[p]
-        return out
+        """`settings` is the text of a tokenizer file."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.known = Tokenizer.from_str(settings), {}
+        self.tokenizer.no_truncation(), self.tokenizer.no_padding()
+        names = self.tokenizer.get_vocab()  # has one character per byte
+        self.bytes = np.zeros(max(names.values()) + 1, np.int64)
+        self.bytes[list(names.values())] = [len(name) for name in names]
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Add ids of pieces to `known`. They may follow one another in a text, so long runs are encoded at once."""
+        runs = ["".join(pieces[k : k + _RUN]) for k in range(0, len(pieces), _RUN)]
+        ids = np.concatenate([np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)])
+        ends = np.cumsum([len(p) if p.isascii() else len(p.encode()) for p in pieces])
+        ends = np.searchsorted(np.cumsum(self.bytes[ids]), ends) + 1
+        raw, ends = ids.tobytes(), (4 * ends).tolist()
+        self.known.update((p, raw[a:b]) for p, a, b in zip(pieces, [0, *ends], ends))
+
+    def _ids(self, pieces: list[str], inner: np.ndarray) -> list[bytes]:
+        if len(self.known) > _REMEMBERED:
+            self.known.clear()
+        found = list(map(self.known.get, pieces))
+        new = [i for i, x in enumerate(found) if x is None]
+        joined = [pieces[i] for i in new if inner[i]]
+        alone = [pieces[i] for i in new if not inner[i]]
+        if joined:
+            self._learn(joined)
+        for p, x in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
+            self.known[p] = np.array(x.ids, np.uint32).tobytes()
+        for i in new:
+            p = pieces[i]
+            found[i] = self.known[p] if len(p) <= _SHORT else self.known.pop(p)
+        return found
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(first row, ids, end of each row among them) for runs of whole rows."""
-        for first, data, at in byte_slices(column):
+        for first, data, at in byte_slices(column, _SLICE):
             space = np.flatnonzero(data[2:-1] == 32) + 2
             western = (data[space - 2] == 0xC3) & (data[space - 1] >= 0x80)  # the letters from U+00C0 on
-            after = data[np.minimum(space + 1, len(data) - 1)]
+            after = data[space + 1]
             cuts = space[(_GRAPHIC[data[space - 1]] | western) & (_GRAPHIC[after] | (after == 0xC3))]
-            edges = np.union1d(cuts, at)
-            texts = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)])
+            edge = np.zeros(len(data) + 1, np.uint8)
+            edge[cuts] = 1
+            edge[at] = 2
+            edges = np.flatnonzero(edge)
+            texts = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
             coded = texts.dictionary_encode()
-            ids = self._ids(coded.dictionary.to_pylist())
-            size = np.array([len(x) // 4 for x in ids], np.int64)
+            place = coded.indices.to_numpy()
+            inner = np.zeros(len(coded.dictionary), bool)
+            inner[place[(edge[edges[:-1]] == 1) & (edge[edges[1:]] == 1)]] = True
+            ids = self._ids(coded.dictionary.to_pylist(), inner)
+            size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
             distinct = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(size)]), np.frombuffer(b"".join(ids), np.uint32))
-            flat = distinct.take(coded.indices).flatten().to_numpy() if len(coded) else np.zeros(0, np.uint32)
-            total = np.concatenate([[0], np.cumsum(size[coded.indices.to_numpy()])]) if len(coded) else np.zeros(1, np.int64)
-            yield first, flat, total[np.searchsorted(edges, at[1:])]
+            total = np.concatenate([[0], np.cumsum(size[place])])
+            yield first, distinct.take(coded.indices).flatten().to_numpy(), total[np.searchsorted(edges, at[1:])]
+
+
+@lru_cache(1)
+def _encoder(settings: str) -> PieceEncoder:
+    """The encoder of a worker process, which later tasks find with the pieces that it knows."""
+    return PieceEncoder(settings)
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None, end_id: int = END_ID, file_ids: int = FILE_IDS) -> None:
@@ -198,12 +219,11 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None,
     """
     with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         settings = file.read()
-    tokens = _tokenizer(settings).get_vocab_size()
-    width = 2 if max(tokens, end_id + 1) <= 1 << 16 else 4
+    width = 2 if max(len(_encoder(settings).bytes), end_id + 1) <= 1 << 16 else 4
     shared = docs.sparkSession.sparkContext.broadcast(settings)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = PieceEncoder(shared.value), TaskContext.get().partitionId()
+        encoder, part = _encoder(shared.value), TaskContext.get().partitionId()
         before, held, doc_ids, ends, ids = 0, 0, [], [], []
 
         def close() -> pa.RecordBatch:
