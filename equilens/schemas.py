@@ -51,6 +51,19 @@ POSTING_LINES = _fields(
     + [(name, StringType()) for name in POSTING_NAMES]
 )
 
+DIPLOMAT_POSTINGS = _fields(
+    [
+        ("entry_id", LongType()),
+        ("diplomat_id", LongType()),
+        ("report_year", DateType()),
+        ("country_code_sender", IntegerType()),
+        ("country_code_receiver", IntegerType()),
+        ("main_assignment", ShortType()),
+        ("title", ShortType()),
+        ("gender", ShortType()),
+    ]
+)
+
 COUNTRIES = _fields(
     [
         ("country_code", IntegerType()),
@@ -133,6 +146,7 @@ VEHICLE_RENTALS = _fields(
 TABLES = {
     "postings": POSTINGS,
     "posting_lines": POSTING_LINES,
+    "diplomat_postings": DIPLOMAT_POSTINGS,
     "countries": COUNTRIES,
     "towns": TOWNS,
     "citizens": CITIZENS,

@@ -60,6 +60,37 @@ def parse_delivery_lines(lines: DataFrame, keep=("line_id",)) -> DataFrame:
     return typed.select(*keep, *POSTING_NAMES, failed_columns.alias("failed_columns"))
 
 
+# CSV in which any text comes back as it was: quotes are doubled, and line
+# breaks and outer spaces stay.  Only NULL and the empty text become the same.
+CSV_TEXT = {"header": "true", "quote": '"', "escape": '"', "lineSep": "\n", "emptyValue": "",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+LINE_FIELDS = ["line_id", *POSTING_NAMES]
+
+
+def write_delivery_csv(lines: DataFrame, folder: str, file_lines: int = 500_000) -> None:
+    """Write delivery lines as CSV files, in one subfolder per ``source_file``.
+
+    Rows are spread by file name; Spark splits a delivery that holds many of
+    them, and a file has at most ``file_lines`` records, since a CSV file with
+    line breaks inside fields is read by one task.
+    """
+    fields = [F.col(n).cast("string").alias(n) for n in LINE_FIELDS]
+    (lines.select(*fields, "source_file").hint("rebalance", "source_file")
+          .write.partitionBy("source_file").option("maxRecordsPerFile", file_lines)
+          .options(**CSV_TEXT, quoteAll="true").csv(folder))
+
+
+def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery lines from a folder that ``write_delivery_csv`` or another sender filled.
+
+    All fields are declared as text, so nothing is lost to a failed cast
+    before parsing.  ``source_file`` is the name of the subfolder.
+    """
+    text = StructType([StructField(n, StringType()) for n in (*LINE_FIELDS, "source_file")])
+    return (spark.read.schema(text).options(**CSV_TEXT, multiLine="true", mode="PERMISSIVE").csv(folder)
+                 .withColumn("line_id", F.col("line_id").try_cast("bigint")))
+
+
 def read_delivery_csv(spark: SparkSession, path: str, **options) -> DataFrame:
     """Delivery lines from CSV files whose columns are the 19 posting fields.
 
