@@ -7,7 +7,7 @@ one analysis of ``equilens.plans.diplomacy``.
 from pyspark.sql import DataFrame, SparkSession
 
 from equilens.jobs.common import clean_postings
-from equilens.plans import diplomacy
+from equilens.plans import careers, diplomacy, policy
 from equilens.sources.tables import read_table
 
 
@@ -273,3 +273,23 @@ def female_share_by_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_unique_postings_by_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct sender-receiver-title tuples per decade."""
     return diplomacy.unique_postings_by_interval(clean_postings(spark, tables_dir), approx=True)
+
+
+def female_share_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each year's change in the share of women, split by sending country into own change and changed weight."""
+    return policy.female_share_change_drivers(clean_postings(spark, tables_dir))
+
+
+def ffp_adoption_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of women sent before and after adopting a feminist foreign policy, against countries that never did."""
+    return policy.ffp_adoption_effect(clean_postings(spark, tables_dir), read_table(spark, tables_dir, "countries"))
+
+
+def unique_diplomats_by_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register entries, diplomats as people, and those new to the register, per decade."""
+    return careers.unique_diplomats_by_interval(read_table(spark, tables_dir, "diplomat_postings"))
+
+
+def diplomat_promotions_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many diplomats rise to head of mission, and how fast, by gender and first rank."""
+    return careers.diplomat_promotions_by_gender(read_table(spark, tables_dir, "diplomat_postings"))

@@ -77,3 +77,9 @@ def town_eco_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def transport_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicle choices per town region, with shares and a low-impact flag."""
     return hospitality.transport_mix(_rentals(spark, tables_dir), _towns(spark, tables_dir))
+
+
+def guest_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every guest's age, region, stays, eco ratings, vehicle choices and spend."""
+    return hospitality.guest_profiles(_guests(spark, tables_dir), read_table(spark, tables_dir, "city_ratings"),
+                                      _rentals(spark, tables_dir), _towns(spark, tables_dir))

@@ -80,6 +80,43 @@ def check_constraints(df: DataFrame, key=(), not_null=(), max_length=None) -> Da
     return reduce(DataFrame.unionByName, parts)
 
 
+def key_faults(df: DataFrame, column: str) -> DataFrame:
+    """One row: ``null_rows``, and the ``bad_values`` that occur more than once with their ``bad_rows``."""
+    return _faults(df.groupBy(column).agg(F.count(F.lit(1)).alias("_n")), column, F.col("_n") > 1)
+
+
+def reference_faults(df: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """One row: ``null_rows``, and the ``bad_values`` that ``parent_column`` lacks with their ``bad_rows``.
+
+    Values are counted before they are looked up, so a value that most rows
+    refer to is one row of the join.
+    """
+    known = parent.select(F.col(parent_column).alias("_known")).distinct()
+    counted = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    return _faults(counted.join(known, F.col(column) == F.col("_known"), "left"), column, F.col("_known").isNull())
+
+
+def _faults(counted, column, bad):
+    filled = F.col(column).isNotNull()
+    rows = lambda which: F.coalesce(F.sum(F.when(which, F.col("_n"))), F.lit(0)).cast("long")
+    return counted.agg(rows(~filled).alias("null_rows"), F.count_if(filled & bad).alias("bad_values"),
+                       rows(filled & bad).alias("bad_rows"))
+
+
+def audit_keys(tables: dict, keys, references) -> DataFrame:
+    """``(rule, table_name, column_name, null_rows, bad_values, bad_rows)`` for every rule, also without faults.
+
+    ``tables`` maps names to DataFrames, ``keys`` lists (table, column) and
+    ``references`` (table, column, parent table, parent column).  Each rule
+    reads one column.  Text compares exactly.
+    """
+    found = [("key", t, c, key_faults(tables[t], c)) for t, c in keys]
+    found += [("reference", t, c, reference_faults(tables[t], c, tables[p], pc)) for t, c, p, pc in references]
+    return reduce(DataFrame.unionByName, [
+        faults.select(F.lit(rule).alias("rule"), F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "*")
+        for rule, t, c, faults in found])
+
+
 def audit_codes(df: DataFrame, listed: dict) -> DataFrame:
     """``(column_name, code, row_count)`` for every NULL or unlisted code.
 

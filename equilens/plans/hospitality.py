@@ -12,10 +12,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equilens.functions.dates import cutoff_for_age, utc_year
+from equilens.functions.dates import age_in_years, cutoff_for_age, utc_year
 from equilens.functions.exact import exact_quotient_key, from_hundredths, rounded_ratio
 from equilens.functions.text import group_key, match_key, normalise_vehicle, strip
 from equilens.operators.aggregates import approx_count_unique, count_unique, entities_with_all
+from equilens.operators.codebooks import lookup
 from equilens.operators.ranking import dense_rank_by, extreme_rows
 from equilens.operators.shares import distribution
 from equilens.operators.spelling import nearest_names
@@ -193,6 +194,33 @@ def transport_mix(rentals: DataFrame, towns: DataFrame) -> DataFrame:
                .orderBy("region_name", F.col("rentals").desc()))
 
 
+def guest_profiles(guests: DataFrame, ratings: DataFrame, rentals: DataFrame, towns: DataFrame, as_of=AS_OF) -> DataFrame:
+    """Every guest's age, home region, stays, eco ratings, rentals, favourite vehicle and spend.
+
+    Ratings and rentals are each brought to one row per guest before they
+    meet, so neither multiplies the other.  Rentals are counted per guest and
+    vehicle first; the favourite is the largest count, then the first name.
+    """
+    eco = F.when(F.col("eco_rating").between(1, 5), F.col("eco_rating"))
+    stays = ratings.groupBy("guest_id").agg(F.count(F.lit(1)).alias("_stays"), F.sum("nights").alias("_nights"),
+                                            F.sum(eco).alias("_eco"), F.count(eco).alias("_rated"))
+    kinds = rentals.groupBy("guest_id", _vehicle().alias("_v")).agg(F.count(F.lit(1)).alias("_n"), F.sum("spend").alias("_spend"))
+    hires = kinds.groupBy("guest_id").agg(
+        F.sum("_n").alias("_rentals"), F.sum(F.when(F.col("_v").isin(list(LOW_IMPACT)), F.col("_n"))).alias("_low"),
+        F.min(F.when(F.col("_v").isNotNull(), F.struct(-F.col("_n"), F.col("_v").alias("v")))).v.alias("top_vehicle"),
+        F.sum("_spend").alias("_spend"))
+    homes = lookup(guests.select("guest_id", "birth_date", "home_city"), towns, match_key("home_city"),
+                   match_key("town_name"), "region_name", order_by="town_id")
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
+    born = F.when(F.col("birth_date") <= F.lit(as_of), F.col("birth_date"))
+    return homes.join(stays, "guest_id", "left").join(hires, "guest_id", "left").select(
+        "guest_id", age_in_years(born, as_of).alias("age"), F.col("region_name").alias("home_region"),
+        count("_stays").alias("stays"), count("_nights").alias("nights"),
+        from_hundredths(rounded_ratio(F.col("_eco") * 100, F.col("_rated"))).alias("avg_eco_rating"),
+        count("_rentals").alias("rentals"), count("_low").alias("low_impact_rentals"), "top_vehicle",
+        F.coalesce(F.col("_spend"), F.lit(0)).cast("decimal(22,2)").alias("total_spend"))
+
+
 def clean_rentals(rentals: DataFrame, guests: DataFrame, towns: DataFrame):
     """Split rentals into clean rows and rentals of unknown guests.
 

@@ -126,3 +126,20 @@ SELECT r.rental_id, r.guest_id, r.town_id, {vehicle('r.vehicle')} AS vehicle, r.
 FROM vehicle_rentals r LEFT JOIN towns t ON r.town_id = t.town_id
 WHERE r.guest_id IN (SELECT guest_id FROM guests)
 """
+
+GUEST_PROFILES = f"""
+WITH k AS (SELECT lower({strip('town_name')}) AS k, min(town_id) AS town_id FROM towns GROUP BY 1),
+s AS (SELECT guest_id, count(*) AS stays, sum(nights) AS nights, sum(eco_rating) FILTER (eco_rating BETWEEN 1 AND 5) AS eco,
+             count(*) FILTER (eco_rating BETWEEN 1 AND 5) AS rated FROM city_ratings GROUP BY guest_id),
+v AS (SELECT guest_id, {_V} AS v, spend FROM vehicle_rentals),
+r AS (SELECT guest_id, count(*) AS rentals, count_if(v IN ('bike', 'e-bike', 'scooter')) AS low, sum(spend) AS spend FROM v GROUP BY guest_id),
+f AS (SELECT guest_id, v, row_number() OVER (PARTITION BY guest_id ORDER BY count(*) DESC, v) AS place
+      FROM v WHERE v IS NOT NULL GROUP BY guest_id, v)
+SELECT g.guest_id, CAST(CASE WHEN birth_date <= DATE '2024-06-30'
+                        THEN 2024 - year(birth_date) - CASE WHEN strftime(birth_date, '%m%d') > '0630' THEN 1 ELSE 0 END END AS INT) AS age,
+       region_name AS home_region, coalesce(stays, 0) AS stays, CAST(coalesce(nights, 0) AS BIGINT) AS nights,
+       {ratio2('CAST(eco * 100 AS BIGINT)', 'rated')} AS avg_eco_rating, coalesce(rentals, 0) AS rentals,
+       coalesce(low, 0) AS low_impact_rentals, f.v AS top_vehicle, CAST(coalesce(spend, 0) AS DECIMAL(22,2)) AS total_spend
+FROM guests g LEFT JOIN k ON lower({strip('home_city')}) = k.k LEFT JOIN towns USING (town_id)
+     LEFT JOIN s ON s.guest_id = g.guest_id LEFT JOIN r ON r.guest_id = g.guest_id LEFT JOIN f ON f.guest_id = g.guest_id AND place = 1
+"""

@@ -84,6 +84,22 @@ SELECT b.claim_id, b.citizen_id, b.claim_date, {_DEPT} AS department, {_SERVICE}
 FROM bonus_claims b JOIN p ON b.citizen_id = p.citizen_id
 """
 
+LOCAL_REINVESTMENT_BY_REGION = f"""
+WITH names AS (SELECT DISTINCT lower({strip('town_name')}) AS k, length({strip('town_name')}) AS size, region_name FROM towns),
+k AS (SELECT lower({strip('town_name')}) AS k, min(town_id) AS town_id FROM towns GROUP BY 1),
+home AS (SELECT citizen_id, region_name FROM citizens LEFT JOIN k ON lower({strip('town')}) = k.k LEFT JOIN towns USING (town_id)),
+hit AS (SELECT association, region_name, size, max(size) OVER (PARTITION BY association) AS longest
+        FROM (SELECT DISTINCT association FROM bonus_claims), names
+        WHERE k <> '' AND contains(lower(association), k) AND regexp_matches(lower(association), '(^|[^\\pL\\p{{Nd}}])' || regexp_escape(k) || '($|[^\\pL\\p{{Nd}}])')),
+c AS (SELECT h.region_name, b.reinvested, EXISTS (SELECT 1 FROM hit WHERE hit.association = b.association
+                                                  AND hit.region_name = h.region_name AND size = longest) AS is_local
+      FROM bonus_claims b JOIN home h USING (citizen_id) WHERE b.status = 'approved' AND b.reinvested IS NOT NULL),
+t AS (SELECT region_name, sum(reinvested) AS r, coalesce(sum(reinvested) FILTER (is_local), 0) AS l FROM c GROUP BY region_name)
+SELECT region_name, CAST(r AS DECIMAL(22,2)) AS reinvested, CAST(l AS DECIMAL(22,2)) AS reinvested_local,
+       {pct('CAST(l * 100 AS BIGINT)', 'CAST(r * 100 AS BIGINT)')} AS percent_local
+FROM t
+"""
+
 SEASONAL_CLAIMS = f"""
 WITH c AS (SELECT CAST(month(claim_date) AS INT) AS month, count(*) AS k,
                   coalesce(sum(amount), 0) AS total FROM bonus_claims GROUP BY 1)
