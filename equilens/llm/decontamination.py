@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equilens.llm.shared import corpus_sum
-from equilens.llm.tokens import ALPHANUMERIC, Words
+from equilens.llm.tokens import ALPHANUMERIC, Words, mix
 from equilens.llm.tokens import words as byte_words
 
 PASSAGE = 32  # words; two neighbouring passages are compared with an item at a time
@@ -20,6 +20,8 @@ RANK = 64
 COSINE = 0.3
 SURE, PARAPHRASE = 0.8, 0.65  # shares of an item's words found in order
 ANSWER_WORDS = 4
+BITS = 1024  # of the map of a text's words
+_LAYERS = 64
 
 
 def words(column: pa.Array) -> Iterator[Words]:
@@ -59,24 +61,36 @@ def passages(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _sums(group: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
-    """Sums of `rows` per value of the ascending `group`, 0 to n - 1."""
+    """Sums of `rows` per value of the ascending `group`, 0 to n - 1.
+
+    The k-th rows of all groups that have one are added at once, up to
+    _LAYERS; what larger groups have beyond that is summed group by group.
+    """
     out = np.zeros((n, rows.shape[1]), rows.dtype)
-    if len(group):
-        begin = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
-        out[group[begin]] = np.add.reduceat(rows, begin, axis=0)
+    if not len(group):
+        return out
+    begin = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
+    size = np.diff(np.append(begin, len(group)))
+    order = np.argsort(-size, kind="stable")
+    begin, size = begin[order], size[order]
+    total = np.zeros((len(begin), rows.shape[1]), rows.dtype)
+    for k in range(min(_LAYERS, int(size[0]))):
+        live = int(np.searchsorted(-size, -k))
+        total[:live] += rows[begin[:live] + k]
+    for i in range(int(np.searchsorted(-size, -_LAYERS))):
+        total[i] += rows[begin[i] + _LAYERS : begin[i] + size[i]].sum(0)
+    out[group[begin]] = total
     return out
 
 
 def _gram(passage: np.ndarray, term: np.ndarray, n: int, weight: np.ndarray, test: np.ndarray, total: np.ndarray) -> None:
     """Add A'(A test) to `total` for the n unit-length TF-IDF passages A."""
-    value = weight[term]
-    used = value > 0
-    passage, term, value = passage[used], term[used], value[used]
-    length = np.sqrt(np.bincount(passage, value**2, n))
-    value = (value / np.maximum(length, 1e-9)[passage]).astype(np.float32)[:, None]
-    seen = _sums(passage, value * test[term], n)
+    length = np.sqrt(np.bincount(passage, weight[term] ** 2, n))[:, None]
+    scale = (1 / np.maximum(length, 1e-9)).astype(np.float32)
+    heavy = weight[:, None].astype(np.float32)
+    seen = _sums(passage, (heavy * test)[term], n) * scale**2
     order = np.argsort(term, kind="stable")
-    total += _sums(term[order], value[order] * seen[passage[order]], len(weight))
+    total += _sums(term[order], seen[passage[order]], len(weight)) * heavy
 
 
 def latent_space(docs: DataFrame, items: Items, rank: int = RANK, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
@@ -134,6 +148,55 @@ def in_order(item: np.ndarray, text: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
+def _word_bits(group: np.ndarray, word: np.ndarray, n: int) -> np.ndarray:
+    """One bit map per group, with a bit for each of its words; words may share one."""
+    out = np.zeros((n, BITS // 64), np.uint64)
+    bit = mix(word) % np.uint64(BITS)
+    np.bitwise_or.at(out.reshape(-1), group * (BITS // 64) + (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
+    return out
+
+
+def _spread(bits: np.ndarray, row: np.ndarray, reach: int) -> np.ndarray:
+    """Bit maps of all passages that `around` takes, for every passage."""
+    out = bits.copy()
+    for k in range(1, min(reach + 2, len(row))):
+        same = (row[k:] == row[:-k])[:, None]
+        out[:-k] |= np.where(same, bits[k:], 0)
+        if k <= reach:
+            out[k:] |= np.where(same, bits[:-k], 0)
+    return out
+
+
+@dataclass
+class WordFilter:
+    """Tells which pairs of a passage and an item can share enough words, by bit maps alone."""
+
+    bits: np.ndarray  # one map per item
+    least: np.ndarray  # bits that an item shares with any text that has enough of its words
+    reach: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[np.ndarray]) -> WordFilter:
+        size = np.array([len(x) for x in texts])
+        bits = _word_bits(np.repeat(np.arange(len(texts)), size), np.concatenate(texts), len(texts))
+        return cls(bits, np.ceil(PARAPHRASE * size - 1e-9) - size + np.bitwise_count(bits).sum(1), 1 + size // PASSAGE)
+
+    def pairs(self, cosine: np.ndarray, first: int, spread: dict[int, np.ndarray]) -> np.ndarray:
+        """(passage, item) of the pairs above the cosine limit that can share enough words.
+
+        `cosine` has the passages from `first` on; `spread` has their words by reach.
+        """
+        passage, item = np.nonzero(cosine >= COSINE)
+        keep = np.zeros(len(item), bool)
+        for reach, near in spread.items():
+            at = np.flatnonzero(self.reach[item] == reach)
+            for k in range(0, len(at), 1 << 16):
+                part = at[k : k + (1 << 16)]
+                shared = np.bitwise_count(near[first + passage[part]] & self.bits[item[part]]).sum(1, dtype=np.int64)
+                keep[part] = shared >= self.least[item[part]]
+        return np.column_stack([first + passage[keep], item[keep]])
+
+
 def _read_items(benchmark: DataFrame) -> Items:
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
     rows = sorted(tuple(r) for r in benchmark.where("item_id is not null").select("item_id", F.coalesce("text", F.lit("")), F.coalesce(answer, F.lit(""))).collect())
@@ -194,9 +257,7 @@ def _search(docs: DataFrame, items: Items) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, vectors, heavy, aims = shared.value
-        reach = 1 + max(map(len, items.texts)) // PASSAGE
-        bags = [set(x.tolist()) for x in items.texts]
-        repeats = [len(x) - len(bag) for x, bag in zip(items.texts, bags)]
+        sieve = WordFilter.of(items.texts)
         for batch in batches:
             best: dict[tuple[int, int], tuple] = {}
             for found in words(batch.column(1)):
@@ -209,16 +270,12 @@ def _search(docs: DataFrame, items: Items) -> DataFrame:
                 joined = place[:-1] + place[1:] * np.append(row[1:] == row[:-1], False)[:, None]
                 joined /= np.maximum(np.linalg.norm(joined, axis=1, keepdims=True), 1e-9)
                 end = np.append(start, len(found.hash))
+                bits = _word_bits(number[at], items.terms[term], len(row))
+                spread = {r: _spread(bits, row, r) for r in np.unique(sieve.reach).tolist()}
                 for k in range(0, len(row), 4096):
                     cosine = joined[k : k + 4096] @ aims
-                    passage, bag = -1, set()
-                    for i, j in np.argwhere(cosine >= COSINE).tolist():
-                        p, item = k + i, items.texts[j]
-                        if p != passage:
-                            low, high = around(row, p, reach)
-                            passage, bag = p, set(found.hash[start[low] : end[high + 1]].tolist())
-                        if len(bags[j] & bag) < PARAPHRASE * len(item) - repeats[j]:
-                            continue
+                    for p, j in sieve.pairs(cosine, k, spread).tolist():
+                        item = items.texts[j]
                         low, high = around(row, p, 1 + len(item) // PASSAGE)
                         region = found.hash[start[low] : end[high + 1]]
                         share = in_order(item, region) / len(item)
@@ -226,7 +283,7 @@ def _search(docs: DataFrame, items: Items) -> DataFrame:
                         if share >= PARAPHRASE and (key not in best or share > best[key][0]):
                             answer = bool(np.isin(items.answers[j], region).all())
                             if share >= SURE or answer:
-                                best[key] = (share, float(cosine[i, j]), answer, int(start[low] - start[np.searchsorted(row, row[p])]))
+                                best[key] = (share, float(cosine[p - k, j]), answer, int(start[low] - start[np.searchsorted(row, row[p])]))
             ids = batch.column(0).take(pa.array([r for r, _ in best], pa.int64()))
             columns = list(zip(*best.values())) or [(), (), (), ()]
             yield pa.RecordBatch.from_arrays(
