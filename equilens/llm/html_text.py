@@ -27,7 +27,8 @@ OTHER = frozenset(
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*/>|<(script|style|noscript|template|textarea|svg|iframe|object)(?=[\s/>]|\Z).*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""",
     re.S | re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_NAMING = ("class", "id", "role")  # attributes whose words name a part of the page
 _DEPTH = 8  # innermost elements of a path whose names are all read; of the others, those in MAIN and OTHER are
 
 Block = tuple[tuple[str, ...], str, float]  # names on the path, text, share of the text in links
@@ -82,7 +83,8 @@ def blocks(page: str) -> list[Block]:
                 place = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] not in INLINE), None)
                 if place is not None and open_tags[place][0] in closes:
                     del open_tags[place:]
-            names = [x for m in _NAMES.findall(found[4]) for x in re.split(r"[\s_-]+", "".join(m).lower()) if x]
+            named = (m[1:] for m in _ATTRIBUTE.findall(found[4]) if m[0].lower() in _NAMING) if "=" in found[4] else ()
+            names = [x for m in named for x in re.split(r"[\s_-]+", "".join(m).lower()) if x]
             held = open_tags[-1][2] if open_tags else ()
             new = [x for x in dict.fromkeys((tag, *names)) if (x in MAIN or x in OTHER) and x not in held]
             open_tags.append((tag, (tag, *names), (*held, *new) if new else held))
@@ -91,7 +93,7 @@ def blocks(page: str) -> list[Block]:
     return out
 
 
-SLOTS = 64
+SLOTS = 128
 INPUTS = 2 * SLOTS + 3
 
 
@@ -216,22 +218,42 @@ RENAMED = {
     "footer": (("footer",), ("div", "footer"), ("div", "site", "footer")),
     "ad": (("ad",), ("ads",), ("sponsored",), ("banner",), ("promo",)),
 }
-ADDED = (("aside", "p"), ("div", "sidebar", "p"), ("section", "comments", "div", "comment", "p"), ("div", "cookie", "notice", "p"), ("form", "p"), ("div", "related", "ul", "li"), ("header", "div", "p"), ("div", "newsletter", "p"))
+ADDED = (("aside", "p"), ("div", "sidebar", "p"), ("section", "comments", "div", "comment", "p"), ("section", "comments", "h2"), ("div", "comments", "h3"), ("div", "comments", "ul", "li"), ("div", "cookie", "notice", "p"), ("form", "p"), ("div", "related", "ul", "li"), ("header", "div", "p"), ("div", "newsletter", "p"))
+
+
+#: Blocks of an article besides paragraphs.
+INNER = (("ul", "li"), ("ol", "li"), ("table", "tr", "td"), ("table", "tbody", "tr", "th"), ("dl", "dd"), ("blockquote", "p"), ("pre",), ("h2",), ("figure", "figcaption"), ("div",), ("section", "p"))
 
 
 def varied(page: list[Block], rng: np.random.Generator) -> list[Block]:
-    """The page as another site might build it: parts renamed, and its own texts in added parts around or inside the article."""
+    """The page as another site might build it.
+
+    Parts are renamed or left out, paragraphs become items of lists and tables,
+    texts are cut short, and the page's own texts come again in added parts around or inside
+    the article.
+    """
     names = {k: v[rng.integers(len(v))] for k, v in RENAMED.items()}
-    out = [(tuple(x for name in path for x in names.get(name, (name,))), text, links) for path, text, links in page]
+    rebuilt, left_out = rng.random() * 0.6, max(0.0, rng.random() - 0.5)
+    out = []
+    for path, text, links in page:
+        main = expected(path, text)
+        if not main and rng.random() < left_out:
+            continue
+        if main and rng.random() < rebuilt:
+            if path[-1] == "p":
+                path = (*path[:-1], *INNER[rng.integers(len(INNER))])
+            text = " ".join(text.split()[: int(rng.choice([2, 5, 12, 1000]))])
+        out.append((tuple(x for name in path for x in names.get(name, (name,))), text, links))
     for _ in range(rng.integers(0, 4)):
         part, text = ADDED[rng.integers(len(ADDED))], page[rng.integers(len(page))][1]
         at = len(out) if rng.random() < 0.5 else rng.integers(0, len(out) + 1)
-        around = names["article"] if rng.random() < 0.4 else ()
+        around = names["article"] if rng.random() < 0.5 else ()
+        text = " ".join(text.split()[: int(rng.choice([1, 3, 9, 1000]))])
         out[at:at] = [(("html", "body", *around, *part), text, 0.0)] * int(rng.integers(1, 4))
     return out
 
 
-def fit(pages: list[list[Block]], units: int = 12, steps: int = 250, seed: int = 9) -> BlockLabeller:
+def fit(pages: list[list[Block]], units: int = 12, steps: int = 500, seed: int = 9) -> BlockLabeller:
     """Train on pages and on variations of them, labelled by the names on the paths."""
     rng = np.random.default_rng(seed)
     model = BlockLabeller(Layer.start(rng, units), Layer.start(rng, units), rng.normal(0, 0.1, 2 * units + 1).astype(np.float32))
@@ -261,8 +283,11 @@ def fit(pages: list[list[Block]], units: int = 12, steps: int = 250, seed: int =
 
 def train_block_labeller(pages: DataFrame, most: int = 400) -> BlockLabeller:
     """Fit on up to `most` pages of `pages` (page_id, html), those with the smallest hash of page_id."""
-    sample = pages.where("html is not null").select("page_id", F.substring("html", 1, 200_000).alias("html"))
-    found = sample.orderBy(F.xxhash64("page_id"), "page_id").limit(most).collect()
+    pages = pages.where("html is not null")
+    chance = min(1.0, 2 * most / max(1, pages.count()))  # so that few pages are sorted and sent, however many there are
+    order = F.pmod(F.xxhash64("page_id"), F.lit(1 << 40))
+    sample = pages.where(order <= int(chance * (1 << 40))).select("page_id", F.substring("html", 1, 200_000).alias("html"), order.alias("place"))
+    found = sample.orderBy("place", "page_id").limit(most).collect()
     return fit([blocks(r.html) for r in found])
 
 
