@@ -34,6 +34,11 @@ def misses(n: np.ndarray, percent: int) -> np.ndarray:
     return n - -(-n * percent // 100)
 
 
+def misses_of_smaller(n: np.ndarray, percent: int) -> np.ndarray:
+    """Most shingles of an n-set that a set at `percent` similarity and no smaller can lack."""
+    return n - -(-2 * n * percent // (100 + percent))
+
+
 def required(n: np.ndarray) -> np.ndarray:
     """Signatures that a linked document must share with an n-set."""
     return 1 + n // 25
@@ -44,8 +49,8 @@ def _band(n: np.ndarray, percent: int) -> np.ndarray:
     return np.floor(np.log(np.maximum(n, 1)) / np.log(100 / percent) + 1e-9).astype(np.int64)
 
 
-def signatures(row: np.ndarray, value: np.ndarray, n_rows: int, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row, signature) of shingle sets given as (row, value), ordered by both.
+def signatures(row: np.ndarray, value: np.ndarray, n_rows: int, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, signature, early) of shingle sets given as (row, value), ordered by both.
 
     `frequent` flags the slots of frequent shingles. Shingles are taken in a
     common order: rare ones first, then frequent ones by class. A rare
@@ -53,14 +58,19 @@ def signatures(row: np.ndarray, value: np.ndarray, n_rows: int, frequent: np.nda
     its pairs, covers p - 1 misses. The prefix ends where misses(n) +
     required(n) are covered. There are at most 0.625 n classes, so a whole
     set always covers enough; small sets have one class.
+
+    The smaller of two linked sets can lack fewer shingles than the larger,
+    so a shorter part of its prefix is enough. Its signatures are `early`: of
+    those that two linked sets share, required(n) are early in the smaller.
     """
     n = np.bincount(row, minlength=n_rows)
-    need = misses(n, percent) + required(n)
+    need, soon = misses(n, percent) + required(n), misses_of_smaller(n, percent) + required(n)
     often = frequent[value & np.uint64(SLOTS - 1)]
     rare = np.bincount(row[~often], minlength=n_rows)
     r, v = row[~often], value[~often]
     place = np.arange(len(r)) - (np.cumsum(rare) - rare)[r]
-    out = [(r[place < need[r]], v[place < need[r]])]
+    kept = place < need[r]
+    out = [(r[kept], v[kept], (place < soon[r])[kept])]
     more = often & (rare < need)[row]
     r, v = row[more], value[more]
     for step in (0, 1) if len(r) else ():
@@ -75,17 +85,18 @@ def signatures(row: np.ndarray, value: np.ndarray, n_rows: int, frequent: np.nda
         begin = np.flatnonzero(np.concatenate([[True], u[1:] != u[:-1]]))
         covered = np.cumsum(same)
         before = np.repeat(covered[begin] - same[begin], np.diff(np.append(begin, len(u))))
-        keep = (covered - same - before + rare[u]) < need[u]
-        u, x, kind = u[keep], x[keep], kind[keep]
+        spent = covered - same - before + rare[u]
+        keep = spent < need[u]
+        u, x, kind, early = u[keep], x[keep], kind[keep], (spent < soon[u])[keep]
         salt = mix(band.astype(np.uint64) + np.uint64(1))
         lag = 1
         while lag < len(u):
             pair = (u[lag:] == u[:-lag]) & (kind[lag:] == kind[:-lag])
             if not pair.any():
                 break
-            out.append((u[lag:][pair], mix(x[lag:][pair] * np.uint64(3) + mix(x[:-lag][pair]) + salt[u[lag:][pair]])))
+            out.append((u[lag:][pair], mix(x[lag:][pair] * np.uint64(3) + mix(x[:-lag][pair]) + salt[u[lag:][pair]]), early[lag:][pair]))
             lag += 1
-    return np.concatenate([a for a, _ in out]), np.concatenate([b for _, b in out])
+    return tuple(map(np.concatenate, zip(*out)))
 
 
 def _set_ids(row: np.ndarray, value: np.ndarray, n_rows: int) -> np.ndarray:
@@ -124,8 +135,17 @@ def _profile(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
     return both.where("block is null").select("doc_id", "n_shingles", "node"), seen > usual + 6 * usual**0.5 + 30
 
 
+def _unseen(node: np.ndarray, recent: np.ndarray) -> np.ndarray:
+    """Which nodes are new to a task, as far as its table of recent ones tells; they are added to it."""
+    new = np.zeros(len(node), bool)
+    new[np.unique(node, return_index=True)[1]] = True
+    new &= recent[node & (_RECENT - 1)] != node
+    recent[node & (_RECENT - 1)] = node
+    return new
+
+
 def _signature_table(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """(signature, node, n) of every node; a task mostly leaves out copies of texts it has had."""
+    """(signature, node, n, early) of every node; a task mostly leaves out copies of texts it has had."""
     flags = docs.sparkSession.sparkContext.broadcast(np.packbits(frequent))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,29 +155,28 @@ def _signature_table(docs: DataFrame, size: int, percent: int, frequent: np.ndar
             for found in words(batch.column(1)):
                 row, value = shingles(found, size)
                 node = _set_ids(row, value, found.n_rows)
-                new = np.zeros(found.n_rows, bool)
-                new[np.unique(node, return_index=True)[1]] = True
-                new &= recent[node & (_RECENT - 1)] != node
-                recent[node & (_RECENT - 1)] = node
+                new = _unseen(node, recent)
                 row, value = row[new[row]], value[new[row]]
-                r, signature = signatures(row, value, found.n_rows, often, percent)
+                r, signature, early = signatures(row, value, found.n_rows, often, percent)
                 n = np.bincount(row, minlength=found.n_rows).astype(np.int32)
-                yield _batch(signature=signature.view(np.int64), node=node[r], n=n[r])
+                yield _batch(signature=signature.view(np.int64), node=node[r], n=n[r], early=early)
 
-    return docs.mapInArrow(read, "signature bigint, node bigint, n int")
+    return docs.mapInArrow(read, "signature bigint, node bigint, n int, early boolean")
 
 
 def _sets(docs: DataFrame, size: int, wanted: DataFrame) -> DataFrame:
-    """(node, items) for the documents in `wanted` (doc_id, node).
+    """(node, items) for the nodes in `wanted` (doc_id, node), read from the document named there.
 
     A fixed-size bit filter on doc_id spares most other documents the work;
-    the join removes those that pass it by chance.
+    the join removes those that pass it by chance, or that have the same
+    doc_id but another text.
     """
+    place = lambda ids: mix(ids.fill_null(-1).to_numpy().view(np.uint64)) % np.uint64(_SEEN)
 
     def note(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.zeros(_SEEN // 32, np.int32)
         for batch in batches:
-            at = mix(batch.column(0).to_numpy().view(np.uint64)) % np.uint64(_SEEN)
+            at = place(batch.column(0))
             np.bitwise_or.at(bits, at >> np.uint64(5), (np.uint64(1) << (at & np.uint64(31))).astype(np.uint32).view(np.int32))
         flags = np.unpackbits(bits.view(np.uint8), bitorder="little")
         yield blocks(flags)
@@ -167,21 +186,27 @@ def _sets(docs: DataFrame, size: int, wanted: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled = np.unpackbits(seen.value).astype(bool)
+        recent = np.zeros(_RECENT, np.int64)
         for batch in batches:
-            ids = batch.column(0).fill_null(0).to_numpy()
-            batch = batch.filter(pa.array(filled[mix(ids.view(np.uint64)) % np.uint64(_SEEN)]))
+            batch = batch.filter(pa.array(filled[place(batch.column(0))]))
             for found in words(batch.column(1)):
                 row, value = shingles(found, size)
                 end = np.cumsum(np.bincount(row, minlength=found.n_rows))
                 items = pa.ListArray.from_arrays(np.concatenate([[0], end]).astype(np.int32), value.view(np.int64))
-                yield _batch(doc_id=batch.column(0).slice(found.first_row, found.n_rows), items=items)
+                node = _set_ids(row, value, found.n_rows)
+                named = mix(node.view(np.uint64) ^ mix(place(batch.column(0).slice(found.first_row, found.n_rows)))).view(np.int64)
+                part = _batch(found_id=batch.column(0).slice(found.first_row, found.n_rows), found_node=node, items=items)
+                yield part.filter(pa.array(_unseen(named, recent)))
 
-    return docs.mapInArrow(read, "doc_id bigint, items array<bigint>").join(wanted, "doc_id").select("node", "items")
+    found = docs.mapInArrow(read, "found_id bigint, found_node bigint, items array<bigint>")
+    same = (F.col("found_node") == F.col("node")) & F.col("found_id").eqNullSafe(F.col("doc_id"))
+    return found.join(wanted.hint("merge"), same).select("node", "items")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("items").alias("x")), "a").join(sets.select(F.col("node").alias("b"), F.col("items").alias("y")), "b")
+    """The pairs (a, b) whose whole sets are similar enough; sorted joins, since both sides grow with the corpus."""
+    x, y = (sets.select(F.col("node").alias(node), F.col("items").alias(items)).hint("merge") for node, items in ("ax", "by"))
+    both = pairs.join(x, "a").join(y, "b")
     same = F.size(F.array_intersect("x", "y"))
     return both.where(100 * same >= percent * (F.size("x") + F.size("y") - same)).select("a", "b")
 
@@ -237,15 +262,15 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     signature they have, the node that shares most with others: for near
     copies, mostly the original. Then only nodes that are still in different
     components are compared. Signatures of few nodes are joined, and a pair
-    must share enough of them. The nodes of frequent signatures are gathered
+    must share enough of them, early ones of the smaller set. The nodes of frequent signatures are gathered
     around their centres, where two nodes with a common signature always
     meet, and compared in blocks. No link between components is lost.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     profile, frequent = _profile(docs, size)
     found = written(_signature_table(docs, size, percent, frequent), "signatures")
-    shared = found.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("size")).where("low < high").select("signature", "size")
-    members = found.join(shared.hint("shuffle_hash"), "signature").distinct()
+    shared = found.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("size"), F.bool_or("early").alias("any"))
+    members = found.join(shared.where("any and low < high").select("signature", "size").hint("merge"), "signature").distinct()
     members = written(members.withColumn("weight", F.sum("size").over(Window.partitionBy("node"))), "members")
     least = 1 + F.floor(F.col("n") / 25)
 
@@ -260,9 +285,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     near = written(near.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct(), "near")
     tied = written(connected_components(_verified(near, sets(near.select("a"), near.select("b")), percent)), "tied")
 
-    small = members.where(F.col("size") <= SMALL).select("signature", "node", "n").join(tied, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    a, b = (small.select("signature", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "n", "component"))) for side in "ab")
-    fits = (F.col("a_n") <= F.col("b_n")) & (100 * F.col("a_n") >= percent * F.col("b_n"))
+    small = members.where(F.col("size") <= SMALL).select("signature", "node", "n", "early").join(tied, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    a, b = (small.select("signature", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "n", "early", "component"))) for side in "ab")
+    fits = F.col("a_early") & (F.col("a_n") <= F.col("b_n")) & (100 * F.col("a_n") >= percent * F.col("b_n"))
     once = (F.col("a_n") < F.col("b_n")) | (F.col("a_node") < F.col("b_node"))
     cross = a.join(b, "signature").where(fits & once & (F.col("a_component") != F.col("b_component")))
     cross = cross.select(F.col("a_node").alias("a"), F.col("b_node").alias("b"), "a_n").groupBy("a", "b").agg(F.count("*").alias("count"), F.first("a_n").alias("n"))
