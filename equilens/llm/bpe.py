@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import os
 import re
 import unicodedata
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equilens.llm.lexicon import Lexicon, compile_lexicon
-from equilens.llm.shared import with_fields
+from equilens.llm.shared import with_fields, written
 from equilens.sources.storage import storage_root
 
 LEXICON_WORDS = 100_000
@@ -41,6 +42,12 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(other)}
 
 
+def _unassigned_letters() -> str:
+    """Letters and numbers that are newer than Python's Unicode tables."""
+    unassigned = "".join(c for c in map(chr, range(0x110000)) if unicodedata.category(c) == "Cn")
+    return "".join(regex.findall(r"[\p{L}\p{N}]", unassigned))
+
+
 class WordPairEncoder:
     """A vocabulary with ranked merges that end each word with a suffix."""
 
@@ -59,6 +66,8 @@ class WordPairEncoder:
         pattern = split["pattern"]["Regex"]
         self.pieces = regex.compile(pattern.replace(r"\s", _SPACES))
         self.western = re.compile(pattern.replace(r"\s", _SPACES).replace(r"\p{L}", _LETTERS).replace(r"\p{N}", _NUMBERS))
+        self.settings, self.library = settings, None
+        self.newer = regex.compile(f"[{_unassigned_letters()}]")
         self.specials = regex.compile("|".join(map(regex.escape, self.special)))
         self.letters = [(self.ids.get(c), self.ids.get(c + self.suffix)) for _, c in sorted(_byte_letters().items())]
 
@@ -79,9 +88,18 @@ class WordPairEncoder:
         try:
             text.encode("latin-1")
         except UnicodeEncodeError:
-            return self.pieces.findall(text)
+            return self._split_newer(text) if self.newer.search(text) else self.pieces.findall(text)
         return self.western.findall(text)
 
+    def _split_newer(self, text: str) -> list[str]:
+        """Words of a text with letters so new that libraries differ on them; the tokenizers library has the say."""
+        if self.library is None:
+            from tokenizers import Tokenizer
+
+            self.library = Tokenizer.from_str(self.settings)
+        text = self.library.normalizer.normalize_str(text)
+        return [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)]
+
     def merge(self, word: str) -> list[int]:
         """Ids of one word by merging its bytes in the order of the ranks."""
         if word in self.special:
@@ -123,7 +141,11 @@ class _WordIds(dict):
 
 
 def frequent_words(docs: DataFrame, encoder: WordPairEncoder, most: int = LEXICON_WORDS) -> list[str]:
-    """The `most` words that occur most often in all texts, counted by tasks and then by Spark."""
+    """At most `most` words, all that occur from some number of times on in all texts.
+
+    Counts are put in classes, each up to 5 % wider than the one before, and
+    whole classes are taken. So only chosen words reach the driver.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
     def rows(count: Counter) -> pa.RecordBatch:
@@ -140,7 +162,15 @@ def frequent_words(docs: DataFrame, encoder: WordPairEncoder, most: int = LEXICO
         yield rows(count)
 
     total = docs.select(F.col("text").cast("string")).mapInArrow(read, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in total.orderBy(F.desc("n"), "word").limit(most).collect()]
+    total = written(total.select("word", F.floor(F.log("n") / math.log(1.05)).alias("class")), "word-counts")
+    sizes = dict(map(tuple, total.groupBy("class").count().collect()))
+    least, chosen = 1 << 30, 0
+    for size in sorted(sizes, reverse=True):
+        chosen += sizes[size]
+        if chosen > most:
+            break
+        least = size
+    return [r.word for r in total.where(F.col("class") >= least).select("word").toLocalIterator()]
 
 
 def share_lexicon(docs: DataFrame, encoder: WordPairEncoder, most: int = LEXICON_WORDS) -> str:

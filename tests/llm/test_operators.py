@@ -15,6 +15,7 @@ from equilens.llm import (
 from equilens.llm.components import connected_components
 from equilens.llm.shared import labelled_sample
 from equilens.llm.lexicon import Lexicon, compile_lexicon
+from equilens.llm.tokens import mix
 
 SYLLABLES = {"xx": ["ka", "to", "mi", "ru", "ne"], "yy": ["sch", "ung", "ver", "keit", "lich"]}
 DOCS = "doc_id bigint, text string, extra string"
@@ -110,6 +111,69 @@ def test_similar_sets_always_share_enough_signatures():
             assert len(a & b) >= 1 + min(len(one), len(two)) // 25
 
 
+def test_linked_sets_share_enough_early_signatures_of_the_smaller():
+    rng = np.random.default_rng(2)
+    for _ in range(1500):
+        flags = np.zeros(near_duplicates.SLOTS, bool) if rng.random() < 0.3 else rng.random(near_duplicates.SLOTS) < rng.random()
+        a, b = np.sort(rng.integers(1, 300, 2))
+        common = -(-80 * (a + b) // 180)
+        if common > a:
+            continue
+        pool = rng.integers(0, 1 << 63, a + b, np.uint64)
+        small, large = np.sort(pool[:a]), np.sort(np.concatenate([pool[:common], pool[a : a + b - common]]))
+        found = [near_duplicates.signatures(np.zeros(len(x), np.int64), x, 1, flags, 80) for x in (small, large)]
+        assert len(set(found[0][1][found[0][2]].tolist()) & set(found[1][1].tolist())) >= near_duplicates.required(np.array(a))
+
+
+def test_pages_of_one_template_share_no_early_signature():
+    """Pages with a quarter of their own text are no near copies, and must not all be compared."""
+    rng = np.random.default_rng(4)
+    template = rng.integers(0, 1 << 63, 300, np.uint64)
+    flags = np.zeros(near_duplicates.SLOTS, bool)
+    flags[template & np.uint64(near_duplicates.SLOTS - 1)] = True
+    early = []
+    for _ in range(50):
+        _, signature, first = near_duplicates.signatures(np.zeros(400, np.int64), np.sort(np.append(template, rng.integers(0, 1 << 63, 100, np.uint64))), 1, flags, 80)
+        early += signature[first].tolist()
+    assert len(set(early)) == len(early)
+
+
+def test_null_and_repeated_ids_link_by_their_own_text(spark):
+    rng = random.Random(21)
+    one, two, three = (prose(rng, n=80).split() for _ in range(3))
+    near = lambda words: " ".join([*words[:-1], "edited"])
+    rows = [(5, " ".join(one)), (5, " ".join(two)), (None, near(one)), (None, near(three)), (7, " ".join(three)), (8, near(two)), (8, near(two)), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = sorted(((r.doc_id, r.component_id) for r in near_duplicates.near_duplicate_groups(docs).where("n_shingles > 0").collect()), key=str)
+    assert got == sorted([(5, 5), (5, 5), (None, 5), (None, 7), (7, 7), (8, 5), (8, 5)], key=str)
+
+
+def test_sums_of_groups_of_any_size():
+    rng = np.random.default_rng(8)
+    group = np.sort(np.concatenate([rng.integers(0, 50, 300), np.full(500, 7), np.full(64, 60), np.full(65, 61)]))
+    rows = rng.normal(size=(len(group), 3))
+    want = np.zeros((70, 3))
+    np.add.at(want, group, rows)
+    assert np.allclose(decontamination._sums(group, rows, 70), want)
+
+
+def test_word_filter_keeps_every_pair_that_shares_enough_in_order():
+    rng = np.random.default_rng(6)
+    words = mix(np.arange(400, dtype=np.uint64))
+    texts = [rng.choice(words[: rng.integers(5, 400)], rng.integers(1, 90)) for _ in range(60)]
+    row = np.sort(rng.integers(0, 9, 60))
+    parts = [texts[rng.integers(60)][: decontamination.PASSAGE] if rng.random() < 0.7 else rng.choice(words, 32) for _ in row]
+    sieve = decontamination.WordFilter.of(texts)
+    bits = decontamination._word_bits(np.repeat(np.arange(60), [len(x) for x in parts]), np.concatenate(parts), 60)
+    kept = set(map(tuple, sieve.pairs(np.ones((60, 60)), 0, {r: decontamination._spread(bits, row, r) for r in np.unique(sieve.reach).tolist()}).tolist()))
+    want = set()
+    for p, j in itertools.product(range(60), range(60)):
+        low, high = decontamination.around(row, p, int(sieve.reach[j]))
+        if decontamination.in_order(texts[j], np.concatenate(parts[low : high + 1])) >= decontamination.PARAPHRASE * len(texts[j]):
+            want.add((p, j))
+    assert want and want <= kept and len(kept) < 2000
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7), (None, 3)], "a bigint, b bigint")
     got = dict(map(tuple, connected_components(links).collect()))
@@ -131,7 +195,7 @@ def test_encoding_equals_the_tokenizers_library(docs, texts, nothing):
     for row in bpe.encode(docs, encoder, bpe.share_lexicon(docs, encoder, 50)).collect():
         ids = own.encode(row.text or "", add_special_tokens=False).ids
         assert row.ids == ids and row.decoded == own.decode(ids, skip_special_tokens=False)
-    for text in ("It's ÉTÉ ½ ΑΣ <|endoftext|>x", "中文 ٣²\x1c\x85é", "don'T!!1990"):
+    for text in ("It's ÉTÉ ½ ΑΣ <|endoftext|>x", "中文 ٣²\x1c\x85é", "don'T!!1990", "a\u1c89b \U000323b0c \ua7cb\ua7cb1"):
         assert [i for w in encoder.split(text) for i in encoder.merge(w)] == own.encode(text, add_special_tokens=False).ids
     assert bpe.encode(nothing, encoder, bpe.share_lexicon(nothing, encoder)).count() == 0
 
