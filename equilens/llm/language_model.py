@@ -1,13 +1,16 @@
 """A Katz backoff language model counted over a corpus and applied to every token of it.
 
-Words are predicted from the word before. The most frequent words are classes
-of their own; all others, seen or not, form one class, within which the word
-itself is predicted from its own count:
+Words are predicted from the word before. Up to half a million frequent words
+are classes of their own. All others, seen or not, are dealt over as many shared
+classes by their hash, so every word has statistics of its pairs, and tasks
+hold what they need of the contexts, whatever the vocabulary:
 
     P(w | h) = P(class of w | class of h) * P(w | class of w)
 
 The first factor backs off from pairs to single classes, with Good-Turing
-discounts and weights that make every distribution sum to one.
+discounts and weights that make every distribution sum to one. The second is
+the word's share of its class, by its own count. An unseen word is one of as
+many equally likely unseen words as there are shared classes.
 """
 
 from __future__ import annotations
@@ -23,12 +26,14 @@ from pyspark.sql import functions as F
 from equilens.llm.shared import corpus_sum, written
 from equilens.llm.tokens import Words, mix, words
 
-CLASSES = 1 << 16
-EDGE, RARE = 0, 1  # classes of the end of a text, which is also the context of its first word, and of rare words
+BITS = 20  # of a class
+CLASSES, SHARED = 1 << BITS, 1 << BITS - 1  # classes from SHARED on are shared by rare words
+EDGE = 0  # class of the end of a text, which is also the context of its first word
 WORD = np.uint64(1 << 62)  # marks the keys of words among those of pairs; on its own it is the end
 _LOW = np.uint64((1 << 62) - 1)
 DISCOUNTED = 5  # counts above this are taken as they are
-HELD_WORDS, HELD_PAIRS = 1 << 18, 1 << 21  # most frequent n-grams that each task holds
+HELD_PAIRS = 1 << 21  # most frequent pairs that each task holds
+SUMMED = 1 << 23  # n-grams that a task adds up by class, so that its sums are small beside them
 
 
 def word_keys(word: np.ndarray) -> np.ndarray:
@@ -75,7 +80,7 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def pairs(found: Words, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(row, context << 16 | class) of every word and end, given the class of each word."""
+    """(row, context << BITS | class) of every word and end, given the class of each word."""
     count = found.counts()
     end = np.cumsum(count) + np.arange(found.n_rows)  # where the end tokens go
     tokens, row = np.full(len(kind) + found.n_rows, EDGE, np.int64), np.repeat(np.arange(found.n_rows), count + 1)
@@ -83,7 +88,7 @@ def pairs(found: Words, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     inside[end] = False
     tokens[inside] = kind
     before = np.concatenate([[EDGE], tokens[:-1]])
-    return row, before << 16 | tokens
+    return row, before << BITS | tokens
 
 
 def _totals(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +130,7 @@ def _most_frequent(table: DataFrame, times: dict[int, int], most: int) -> tuple[
     found = table.where(F.col("n") >= least).toArrow()
     key, n = found.column(0).to_numpy().view(np.uint64), found.column(1).to_numpy()
     order = np.argsort(key)
-    return key[order], n[order]
+    return key[order], n[order].astype(np.int32) if len(n) and n.max() < 1 << 31 else n[order]
 
 
 def _histogram(table: DataFrame) -> dict[int, int]:
@@ -139,21 +144,34 @@ class Katz:
     table: DataFrame  # (gram, n) of all words and pairs
     tokens: int
     distinct: int
+    ends: int  # number of texts
     word_discounts: Discounts
     pair_discounts: Discounts
     words: tuple[np.ndarray, np.ndarray]  # frequent words and their counts
     pairs: tuple[np.ndarray, np.ndarray]  # frequent pairs and their counts
-    classes: np.ndarray  # ascending words that are a class of their own; the first is class 2
+    classes: np.ndarray  # ascending words that are a class of their own; the first is class 1
     class_share: np.ndarray  # P(class)
-    unseen: float  # P(any unseen word)
-    kept: float  # sum of the discounted counts of words
+    unseen: float  # P(an unseen word)
+    scale: float  # what the discounted count of a word is multiplied with for P(word)
     seen_log: np.ndarray  # per context: log10 of what a discounted pair count is multiplied with
     backoff_log: np.ndarray  # per context: log10 of the backoff weight
 
 
 def _classes(classes: np.ndarray, word: np.ndarray) -> np.ndarray:
     at, known = _find(classes, word)
-    return np.where(known, at + 2, RARE)
+    other = SHARED + (word >> np.uint64(30) & np.uint64(SHARED - 1)).astype(np.int64)
+    return np.where(known, at + 1, np.where(word == WORD, EDGE, other))
+
+
+def _class_sums(table: DataFrame, distinct: int, read) -> np.ndarray:
+    """Two sums per class, shape (2, CLASSES), over `read(gram, n)`, which yields a class and two values per n-gram."""
+
+    def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        at, *values = read(batch.column(0).to_numpy(), batch.column(1).to_numpy())
+        for i, value in enumerate(values):
+            np.add.at(total, i * CLASSES + at, value.astype(np.float64))
+
+    return corpus_sum(table.coalesce(-(-max(distinct, 1) // SUMMED)), add, 2 * CLASSES, "float64").reshape(2, CLASSES)
 
 
 def train(docs: DataFrame) -> Katz:
@@ -167,20 +185,12 @@ def train(docs: DataFrame) -> Katz:
     single = written(_count(docs, read_words), "words")
     times = _histogram(single)
     tokens, distinct = sum(c * n for c, n in times.items()), sum(times.values())
-    held = _most_frequent(single, times, HELD_WORDS)
-    own = held[0] != WORD
-    enough = np.sort(held[1][own])[::-1]
-    least = enough[CLASSES - 3] + 1 if len(enough) > CLASSES - 3 else 2
-    chosen = own & (held[1] >= least)
-    classes = held[0][chosen]
+    held = _most_frequent(single, times, SHARED - 1)
+    classes = held[0][held[0] != WORD]
     discounts = Discounts.fit(times)
     kept = sum(n * float(discounts.of(np.array([c]))[0]) for c, n in times.items())
-    unseen = max(tokens - kept, 0.5) / (max(tokens - kept, 0.5) + kept)
-    scale = (1 - unseen) / max(kept, 1)
-    share = np.zeros(CLASSES)
-    share[2 : 2 + len(classes)] = discounts.of(held[1][chosen]) * scale
-    share[EDGE] = discounts.of(held[1][~own]).sum() * scale
-    share[RARE] = max(1 - share.sum(), unseen)
+    left = max(tokens - kept, 0.5)
+    unseen, scale = left / (left + kept) / SHARED, 1 / (left + kept)
     shared = docs.sparkSession.sparkContext.broadcast(classes)
 
     def read_pairs(column: pa.Array) -> Iterator[np.ndarray]:
@@ -191,14 +201,12 @@ def train(docs: DataFrame) -> Katz:
     pair_times = _histogram(double)
     pair_discounts = Discounts.fit(pair_times)
 
-    def contexts(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        gram, n = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        for i, value in enumerate((n, pair_discounts.of(n), share[gram & 0xFFFF])):
-            total[i * CLASSES : (i + 1) * CLASSES] += np.bincount(gram >> 16, value, CLASSES)
-
-    count, seen, covered = corpus_sum(double, contexts, 3 * CLASSES, "float64").reshape(3, CLASSES)
+    count, share = _class_sums(single, distinct, lambda gram, n: (_classes(shared.value, gram.view(np.uint64)), n, discounts.of(n) * scale))
+    share[SHARED:] += unseen
+    shares = docs.sparkSession.sparkContext.broadcast(share)
+    seen, covered = _class_sums(double, sum(pair_times.values()), lambda gram, n: (gram >> BITS, pair_discounts.of(n), shares.value[gram & CLASSES - 1]))
     seen_log, backoff_log = context_weights(count, seen, covered)
-    return Katz(single.unionByName(double), tokens, distinct, discounts, pair_discounts, held, _most_frequent(double, pair_times, HELD_PAIRS), classes, share, unseen, kept, seen_log, backoff_log)
+    return Katz(single.unionByName(double), tokens, distinct, int(count[EDGE]), discounts, pair_discounts, held, _most_frequent(double, pair_times, HELD_PAIRS), classes, share, unseen, scale, seen_log, backoff_log)
 
 
 def context_weights(count: np.ndarray, seen: np.ndarray, covered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -231,16 +239,14 @@ def score(docs: DataFrame, model: Katz) -> DataFrame:
     """
     arrays = (model.words, model.pairs, model.classes, model.class_share, model.seen_log, model.backoff_log)
     shared = docs.sparkSession.sparkContext.broadcast(arrays)
-    tokens, distinct, unseen = model.tokens, model.distinct, model.unseen
+    tokens, distinct, end_count, unseen, scale = model.tokens, model.distinct, model.ends, model.unseen, model.scale
     word_discounts, pair_discounts = model.word_discounts, model.pair_discounts
     size = tokens + 0.1 * (distinct + 1)
-    kept_scale, kept = 1 - unseen, max(model.kept, 1)
     fields = "row bigint, gram bigint, n int, gain float, doc_id bigint, n_tokens bigint, n_known bigint, base double, score double"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (known_words, word_counts), (pair_keys, pair_counts), classes, share, seen_log, backoff_log = shared.value
         share_log = np.log10(np.maximum(share, 1e-300))
-        rare_log = share_log[RARE]
         for batch in batches:
             for found in words(batch.column(1)):
                 n = found.n_rows
@@ -249,14 +255,13 @@ def score(docs: DataFrame, model: Katz) -> DataFrame:
                 at, held = _find(known_words, key)
                 count = np.where(held, word_counts[at] if len(known_words) else 0, 0)
                 base = np.bincount(found.row, np.log10((count + 0.1) / size), n) + np.log10((end_count + 0.1) / size)
-                rare = kind == RARE
-                own = np.where(held, np.log10(np.maximum(word_discounts.of(count), 1e-9) * kept_scale / kept), np.log10(unseen)) - rare_log
-                total = np.zeros(n) + np.bincount(found.row[rare], own[rare], n)
+                rare = kind >= SHARED  # taken as unseen until their counts are joined
+                total = np.zeros(n) + np.bincount(found.row[rare], np.log10(unseen) - share_log[kind[rare]], n)
                 known = np.bincount(found.row[held], minlength=n) + (end_count > 0)
                 row, pair = pairs(found, kind)
                 at, there = _find(pair_keys, pair.astype(np.uint64))
-                context = pair >> 16
-                absent = backoff_log[context] + share_log[pair & 0xFFFF]
+                context = pair >> BITS
+                absent = backoff_log[context] + share_log[pair & CLASSES - 1]
                 if len(pair_keys):
                     value = np.where(there, seen_log[context] + np.log10(pair_discounts.of(pair_counts[at])), absent)
                 else:
@@ -282,13 +287,11 @@ def score(docs: DataFrame, model: Katz) -> DataFrame:
                     pa.concat_arrays([pa.nulls(k, pa.int64()), ids.cast(pa.int64())]), later(found.counts() + 1, pa.int64()), later(known, pa.int64()), later(base, pa.float64()), later(total, pa.float64()),
                 ], names=["row", "gram", "n", "gain", "doc_id", "n_tokens", "n_known", "base", "score"])
 
-    at, there = _find(model.words[0], np.array([WORD]))
-    end_count = int(model.words[1][at[0]]) if there[0] else 0
     asked = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(read, fields)
-    found = asked.join(model.table.select("gram", F.col("n").alias("c")).hint("shuffle_hash"), "gram", "left")
+    found = asked.join(model.table.select("gram", F.col("n").alias("c")).hint("merge"), "gram", "left")
     word = F.col("gram") >= int(WORD)
     base = F.log10((F.col("c") + 0.1) / 0.1)
-    own = F.log10(word_discounts.column(F.col("c")) * kept_scale / kept) - float(np.log10(unseen))
+    own = F.log10(word_discounts.column(F.col("c")) * scale) - float(np.log10(unseen))
     pair = F.col("gain") + F.log10(pair_discounts.column(F.col("c")))
     add = lambda mine, extra: F.sum(F.coalesce(F.col(mine), F.lit(0.0)) + F.coalesce(F.col("n") * extra, F.lit(0.0)))
     total = found.groupBy("row").agg(

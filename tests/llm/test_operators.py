@@ -209,14 +209,54 @@ def test_language_model_counts_and_sums_to_one(spark, docs, texts, nothing):
     for i, own in enumerate(tokens):
         base = sum(np.log10((count[w] + 0.1) / (model.tokens + 0.1 * (len(count) + 1))) for w in own)
         assert (got[i].n_tokens, got[i].n_known) == (len(own), len(own)) and abs(got[i].base_score - base) < 1e-6 * abs(base) + 1e-9
-    # After a word, the chances of all known words, of the end and of anything unseen add up to one.
-    after = sorted(w for w in count if w)
-    asked = [(i, f"to {w}") for i, w in enumerate(after)] + [(-1, "to"), (-2, "to neverseenword")]
-    scores = {r.doc_id: r.score for r in language_model.score(spark.createDataFrame(asked, "doc_id bigint, text string"), model).collect()}
-    assert all(np.isfinite(list(scores.values()))) and sum(10**s for s in scores.values()) < 1
+    assert language_model.score(nothing, language_model.train(nothing)).count() == 0
     assert language_model.score(nothing, model).count() == 0
 
 
+@pytest.mark.parametrize("own_classes, held_pairs", [(1 << 19, 1 << 21), (3, 2)])
+def test_language_model_equals_a_plain_katz_model(spark, monkeypatch, own_classes, held_pairs):
+    """Also when almost all words share classes and almost no pair is held by the tasks."""
+    most = language_model._most_frequent
+    monkeypatch.setattr(language_model, "_most_frequent", lambda table, times, limit: most(table, times, held_pairs if limit == language_model.HELD_PAIRS else own_classes))
+    rng = random.Random(5)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.7)) % 400}" for _ in range(rng.randrange(30))) for _ in range(120)]
+    schema = "doc_id bigint, text string"
+    model = language_model.train(spark.createDataFrame(list(enumerate(texts)), schema))
+    read = lambda text: [*text.split(), ""]
+    word, pair = Counter(), Counter()
+    for text in texts:
+        word.update(read(text))
+        pair.update(zip(["", *read(text)], read(text)))
+    discount = lambda counts: language_model.Discounts.fit(Counter(counts.values()))
+    of = lambda discounts, n: float(discounts.of(np.array([n]))[0])
+    kept = sum(of(discount(word), n) for n in word.values())
+    left = max(sum(word.values()) - kept, 0.5)
+    single = {w: of(discount(word), n) / (kept + left) for w, n in word.items()}
+    unseen = left / (kept + left)
+    assert abs(sum(single.values()) + unseen - 1) < 1e-9 and abs(model.class_share.sum() - 1) < 1e-9
+
+    after = defaultdict(dict)
+    for (h, w), n in pair.items():
+        after[h][w] = of(discount(pair), n)
+
+    def chance(h: str, w: str) -> float:
+        lower = single.get(w, unseen / language_model.SHARED)
+        if h not in word:
+            return lower
+        seen, covered = sum(after[h].values()), sum(single[x] for x in after[h])
+        rest = max(1 - seen / word[h], 1 / (word[h] + 1))
+        return (1 - rest) * after[h][w] / seen if w in after[h] else rest * lower / (1 - covered)
+
+    for h in word:
+        assert abs(sum(chance(h, w) for w in word) + chance(h, "never seen") * language_model.SHARED - 1) < 1e-9
+    asked = [*texts[:40], "w1 new w2", "new", "", "w1 w1 w1 w399 w398"]
+    got = {r.doc_id: r.score for r in language_model.score(spark.createDataFrame(list(enumerate(asked)), schema), model).collect()}
+    for i, text in enumerate(asked):
+        expected = sum(np.log10(chance(h, w)) for h, w in zip(["", *read(text)], read(text)))
+        # Words that share a class also share what follows them; with half a million classes, 400 words rarely do.
+        assert abs(got[i] - expected) < 0.02 * abs(expected) + 1e-4
+
+
 def test_context_weights_leave_a_whole_distribution():
     count, seen, covered = np.array([0.0, 10, 10, 3]), np.array([0.0, 7, 10, 3]), np.array([0.0, 0.4, 0.4, 1.0])
     seen_log, backoff_log = language_model.context_weights(count, seen, covered)
