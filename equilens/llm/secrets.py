@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,7 +26,8 @@ _HEX = re.compile(r"[0-9a-f]{16,}")  # the same matches as the hex rule, found f
 _HINT = "(?i)password|passwd|secret|token|api_?key|akia|[0-9a-f]{16}"
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{12,}")
 
-BEFORE, LENGTH = 16, 64  # characters read before a candidate, and in all
+BEFORE, LENGTH = 16, 64  # characters read before a part of a candidate, and in all
+STEP, LEAST = 24, 12  # characters from one part to the next, and in the last one
 
 
 def rule_spans(text: str) -> list[tuple[str, int, int]]:
@@ -44,8 +46,13 @@ def candidates(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in _CANDIDATE.finditer(text)]
 
 
+def parts(start: int, end: int) -> list[tuple[int, int]]:
+    """(start, end) of overlapping parts that cover a whole candidate; one of up to 35 characters is one part."""
+    return [(k, min(end, k + LENGTH - BEFORE - 1)) for k in range(start, max(start + 1, end - LEAST + 1), STEP)]
+
+
 def view(text: str, start: int, end: int) -> str:
-    """What the network sees of a candidate: text before it, a mark, and the candidate with what follows."""
+    """What the network sees of a part: text before it, a mark, and the part with what follows."""
     return text[max(0, start - BEFORE) : start].rjust(BEFORE) + "\0" + text[start : start + LENGTH - BEFORE - 1].ljust(LENGTH - BEFORE - 1)
 
 
@@ -84,24 +91,33 @@ def _disguised(text: str, start: int, end: int, rng: np.random.Generator) -> str
     return view(text[:start] + value + text[end:], start, end)
 
 
+def _address(words: list[str], rng: np.random.Generator) -> str:
+    """Eight beginnings of ordinary words, joined as in a path or a long name."""
+    picked = rng.integers(0, len(words), 8), rng.integers(3, 11, 8)
+    return "/_-"[rng.integers(3)].join(words[k][:n] for k, n in zip(*picked))
+
+
 def fit(findings: list[tuple[str, int, int, int]], recall: float = 0.95, filters: int = 24, width: int = 5, steps: int = 600, seed: int = 13) -> SecretModel | None:
     """Train on labelled findings (text, start, end, 1 for a secret or 0).
 
     True findings are also shown with values in other alphabets, and after
-    ordinary text, so that the value itself must tell; ordinary words
-    are also shown in capitals. A fifth is held
+    ordinary text or at the end of a path, so that the value itself must tell;
+    ordinary words are also shown in capitals and as parts of paths. A fifth is held
     out: it sets the temperature of the probabilities, and the threshold:
     halfway between its likeliest ordinary word and the score that a share
-    of `recall` of its secrets reaches, never above the latter or below 0.5. None unless both labels occur five times or more.
+    of `recall` of its secrets reaches, never above the latter. None unless both labels occur five times or more.
     """
     rng = np.random.default_rng(seed)
     views, labels = [], []
+    ordinary = [text[start:end] for text, start, end, label in findings if not label]
     for text, start, end, label in findings:
         shown = [view(text, start, end)]
         if label:
-            shown += [_disguised(text, start, end, rng), text[end:][-BEFORE:].rjust(BEFORE) + _disguised(text, start, end, rng)[BEFORE:]]
+            before = [text[end:], *([_address(ordinary, rng) + "/"] if ordinary else [])]
+            shown += [_disguised(text, start, end, rng), *(x[-BEFORE:].rjust(BEFORE) + _disguised(text, start, end, rng)[BEFORE:] for x in before)]
         else:
-            shown.append(view(text.upper(), start, end) if len(text.upper()) == len(text) else shown[0])
+            path = _address(ordinary, rng) + text[end:]
+            shown += [view(text.upper(), start, end) if len(text.upper()) == len(text) else shown[0], view(path, int(rng.integers(0, 30)), len(path))]
         views += shown
         labels += [label] * len(shown)
     target = np.array(labels, float)
@@ -130,13 +146,13 @@ def fit(findings: list[tuple[str, int, int, int]], recall: float = 0.95, filters
             w -= 0.01 * (1 - step / (steps + 1)) * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
     logits, y = model.logits(codes[:held]), target[:held]
     if held:
-        choices = np.geomspace(0.5, 8, 60)
+        choices = np.geomspace(0.05, 20, 120)
         model.temperature = float(choices[np.argmin([np.logaddexp(0, -(2 * y - 1) * logits / t).mean() for t in choices])])
     found = np.sort(logits[y == 1])
     enough = found[int((1 - recall) * len(found))] if len(found) else 30.0
     other = logits[y == 0].max() if (y == 0).any() else enough
     middle = min(enough, (enough + other) / 2) / model.temperature
-    model.threshold = max(0.5, float(1 / (1 + np.exp(-np.clip(middle, -30, 30)))))
+    model.threshold = float(1 / (1 + np.exp(-np.clip(middle, -30, 30))))
     return model
 
 
@@ -149,20 +165,22 @@ def _texts(column: pa.Array) -> Iterator[tuple[int, str, list[tuple[str, int, in
 
 
 def label_findings(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, start, end, label) for each candidate in `docs`: 1 if a rule finds it, else 0.
+    """(doc_id, text, start, end, label) for each part of a candidate in `docs`: 1 if a rule finds it, else 0.
 
-    `text` is the 100 characters or so around the candidate. Most candidates
-    are long ordinary words.
+    `text` is the 100 characters or so around the part. Parts that hold only
+    the edge of a finding are left out. Most candidates are long ordinary
+    words.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for i, text, covered in _texts(batch.column(1)):
-                for start, end in candidates(text):
+                for start, end in itertools.chain.from_iterable(parts(*span) for span in candidates(text)):
                     low = max(0, start - BEFORE)
-                    label = int(any(a < end and start < b for _, a, b in covered))
-                    rows.append((batch.column(0)[i].as_py(), text[low : end + LENGTH], start - low, end - low, label))
+                    shared = max((min(end, b) - max(start, a) for _, a, b in covered), default=0)
+                    if shared <= 0 or shared >= LEAST // 2:
+                        rows.append((batch.column(0)[i].as_py(), text[low : end + LENGTH], start - low, end - low, int(shared > 0)))
             columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.int32()))], names=["doc_id", "text", "start", "end", "label"])
 
@@ -180,7 +198,9 @@ def find_secrets(docs: DataFrame, model: SecretModel | None) -> DataFrame:
 
     Spans count characters, the end is exclusive. All matches of the rules
     are kept with score 1. Candidates that touch none of them are added with
-    kind `model` if the network's score reaches its threshold. The array is
+    kind `model` if the network's score reaches its threshold; the score is
+    the highest of any part, so a key is found wherever a long path or
+    address holds it. The array is
     in order of start, then kind as listed; it is empty for a null text. An
     existing column called secrets is replaced.
     """
@@ -201,10 +221,14 @@ def find_secrets(docs: DataFrame, model: SecretModel | None) -> DataFrame:
             spans[i] = [(*span, 1.0) for span in base]
             for start, end in candidates(text) if shared.value else ():
                 if not any(a < end and start < b for _, a, b in base):
-                    views.append(view(text, start, end))
-                    owners.append((i, start, end))
+                    for part in parts(start, end):
+                        views.append(view(text, *part))
+                        owners.append((i, start, end))
         if views:
-            for (i, start, end), score in zip(owners, shared.value.score(views).tolist()):
+            best: dict[tuple[int, int, int], float] = {}
+            for owner, score in zip(owners, shared.value.score(views).tolist()):
+                best[owner] = max(score, best.get(owner, 0.0))
+            for (i, start, end), score in best.items():
                 if score >= shared.value.threshold:
                     spans[i].append(("model", start, end, score))
         out = [[dict(zip(("kind", "start", "end", "score"), x)) for x in sorted(own, key=lambda x: (x[1], KINDS.index(x[0])))] for own in spans]

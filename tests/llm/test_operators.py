@@ -372,6 +372,13 @@ def test_deeply_nested_blocks_keep_their_part_of_the_page():
     assert [html_text.expected(path, text) for path, text, _ in html_text.blocks(page)] == [0, 1, 0]
 
 
+def test_parts_cover_candidates():
+    for n in range(12, 400):
+        found = secrets.parts(5, 5 + n)
+        assert found[0][0] == 5 and found[-1][1] == 5 + n and all(a[1] - b[0] >= 12 for a, b in zip(found, found[1:]))
+        assert all(end - start >= 12 for start, end in found)
+
+
 def test_secrets_by_rule_and_by_network(spark, docs, nothing):
     rng = random.Random(11)
     key = lambda n: "".join(rng.choices("0123456789abcdef", k=n))  # made-up credentials
@@ -383,4 +390,9 @@ def test_secrets_by_rule_and_by_network(spark, docs, nothing):
     found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.secrets] for r in secrets.find_secrets(spark.createDataFrame(asked, "doc_id bigint, text string"), model).collect()}
     assert [k for k, _, _ in found[0]] == ["assign", "hex", "access"]
     assert found[1] == [("model", 11, 51)] and found[2] == found[3] == found[4] == []
+    # A key counts wherever a long run of characters holds it; a run of ordinary names does not.
+    path = "/".join(rng.choices(["kato", "mirune", "toka", "nemi", "ruka"], k=40))
+    long = [(n, f"see {path[:n]}/{unruly} now") for n in (20, 47, 60, 95, 150)] + [(-1, f"see {path} now")]
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.secrets] for r in secrets.find_secrets(spark.createDataFrame(long, "doc_id bigint, text string"), model).collect()}
+    assert found.pop(-1) == [] and all(spans == [("model", 4, 4 + n + 41)] for n, spans in found.items())
     assert secrets.find_secrets(nothing, None).count() == 0 and secrets.find_secrets(docs, model).count() == docs.count()
