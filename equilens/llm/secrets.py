@@ -97,7 +97,7 @@ def _address(words: list[str], rng: np.random.Generator) -> str:
     return "/_-"[rng.integers(3)].join(words[k][:n] for k, n in zip(*picked))
 
 
-def fit(findings: list[tuple[str, int, int, int]], recall: float = 0.95, filters: int = 24, width: int = 5, steps: int = 600, seed: int = 13) -> SecretModel | None:
+def fit(findings: list[tuple[str, int, int, int]], recall: float = 0.95, filters: int = 40, width: int = 5, steps: int = 1500, seed: int = 13) -> SecretModel | None:
     """Train on labelled findings (text, start, end, 1 for a secret or 0).
 
     True findings are also shown with values in other alphabets, and after
@@ -146,7 +146,7 @@ def fit(findings: list[tuple[str, int, int, int]], recall: float = 0.95, filters
             w -= 0.01 * (1 - step / (steps + 1)) * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
     logits, y = model.logits(codes[:held]), target[:held]
     if held:
-        choices = np.geomspace(0.05, 20, 120)
+        choices = np.geomspace(0.5, 20, 80)  # held-out parts that are told apart without error would ask for certainty
         model.temperature = float(choices[np.argmin([np.logaddexp(0, -(2 * y - 1) * logits / t).mean() for t in choices])])
     found = np.sort(logits[y == 1])
     enough = found[int((1 - recall) * len(found))] if len(found) else 30.0
