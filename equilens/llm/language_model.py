@@ -32,7 +32,8 @@ EDGE = 0  # class of the end of a text, which is also the context of its first w
 WORD = np.uint64(1 << 62)  # marks the keys of words among those of pairs; on its own it is the end
 _LOW = np.uint64((1 << 62) - 1)
 DISCOUNTED = 5  # counts above this are taken as they are
-HELD_PAIRS = 1 << 21  # most frequent pairs that each task holds
+HELD_PAIRS = 3 << 20  # most frequent pairs that each task holds
+GAIN_BITS, GAIN_UNIT = 22, 1 << 16  # of a log10 difference between -32 and 32, sent along with a pair in one number
 SUMMED = 1 << 23  # n-grams that a task adds up by class, so that its sums are small beside them
 
 
@@ -242,7 +243,7 @@ def score(docs: DataFrame, model: Katz) -> DataFrame:
     tokens, distinct, end_count, unseen, scale = model.tokens, model.distinct, model.ends, model.unseen, model.scale
     word_discounts, pair_discounts = model.word_discounts, model.pair_discounts
     size = tokens + 0.1 * (distinct + 1)
-    fields = "row bigint, gram bigint, n int, gain float, doc_id bigint, n_tokens bigint, n_known bigint, base double, score double"
+    fields = "row bigint, ask bigint, n int, doc_id bigint, n_tokens bigint, n_known bigint, base double, score double"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (known_words, word_counts), (pair_keys, pair_counts), classes, share, seen_log, backoff_log = shared.value
@@ -273,26 +274,28 @@ def score(docs: DataFrame, model: Katz) -> DataFrame:
                 end = np.cumsum(found.counts())
                 mark = mix(text[end] - text[end - found.counts()] + mix(ids.fill_null(-1).to_numpy().view(np.uint64))).view(np.int64)
                 asked = np.concatenate([found.row[~held], row[~there]])
-                grams = np.concatenate([key[~held].view(np.int64), pair[~there]])
-                gain = np.concatenate([np.zeros((~held).sum()), (seen_log[context] - absent)[~there]])
+                gain = np.clip(np.rint(((seen_log[context] - absent)[~there] + 32) * GAIN_UNIT), 0, (1 << GAIN_BITS) - 1).astype(np.int64)
+                grams = np.concatenate([key[~held].view(np.int64), pair[~there] << GAIN_BITS | gain])
                 order = np.lexsort((grams, asked))
-                asked, grams, gain = asked[order], grams[order], gain[order]
+                asked, grams = asked[order], grams[order]
                 first = np.flatnonzero(np.concatenate([[True], (asked[1:] != asked[:-1]) | (grams[1:] != grams[:-1])])) if len(asked) else np.zeros(0, np.int64)
                 times = np.diff(np.append(first, len(asked)))
                 k = len(first)
                 later = lambda values, kind: pa.concat_arrays([pa.nulls(k, kind), pa.array(values, kind)])
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.concatenate([mark[asked[first]], mark])), pa.array(np.concatenate([grams[first], -1 - (mark & 0xFFFFFFFF)])),
-                    pa.array(np.concatenate([times, np.zeros(n)]).astype(np.int32)), pa.array(np.concatenate([gain[first], np.zeros(n)]).astype(np.float32)),
+                    pa.array(np.concatenate([times, np.zeros(n)]).astype(np.int32)),
                     pa.concat_arrays([pa.nulls(k, pa.int64()), ids.cast(pa.int64())]), later(found.counts() + 1, pa.int64()), later(known, pa.int64()), later(base, pa.float64()), later(total, pa.float64()),
-                ], names=["row", "gram", "n", "gain", "doc_id", "n_tokens", "n_known", "base", "score"])
+                ], names=["row", "ask", "n", "doc_id", "n_tokens", "n_known", "base", "score"])
 
     asked = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(read, fields)
-    found = asked.join(model.table.select("gram", F.col("n").alias("c")).hint("merge"), "gram", "left")
-    word = F.col("gram") >= int(WORD)
+    ask, word = F.col("ask"), F.col("ask") >= int(WORD)
+    gram = F.when(word | (ask < 0), ask).otherwise(F.shiftright(ask, GAIN_BITS))
+    table = model.table.select("gram", F.col("n").alias("c")).hint("merge")
+    found = asked.join(table, gram == table["gram"], "left")
     base = F.log10((F.col("c") + 0.1) / 0.1)
     own = F.log10(word_discounts.column(F.col("c")) * scale) - float(np.log10(unseen))
-    pair = F.col("gain") + F.log10(pair_discounts.column(F.col("c")))
+    pair = ask.bitwiseAND((1 << GAIN_BITS) - 1) / GAIN_UNIT - 32 + F.log10(pair_discounts.column(F.col("c")))
     add = lambda mine, extra: F.sum(F.coalesce(F.col(mine), F.lit(0.0)) + F.coalesce(F.col("n") * extra, F.lit(0.0)))
     total = found.groupBy("row").agg(
         F.count("n_tokens").alias("copies"), F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),

@@ -23,7 +23,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     behind them. Every call takes a new folder.
     """
     path = f"{storage_root(df.sparkSession)}/llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
