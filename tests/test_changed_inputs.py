@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from equilens.functions.exact import percent
+from equilens.jobs.common import materialised
 from equilens.jobs.deliveries import merge_posting_lines, stream_posting_lines
 from equilens.jobs.diplomacy import posting_dedup_counts
 from equilens.operators.aggregates import approx_count_unique, count_unique, unique_by_interval
 from equilens.plans.hospitality import age_band
 from equilens.sources.publish import publish_table, read_version
+from equilens.sources.tables import read_table
 
 
 @pytest.fixture
@@ -37,6 +39,18 @@ def test_counts_follow_changed_postings(spark, tables):
     assert after.clean_record_count <= 1000
 
 
+def test_cleaning_tasks_scan_few_files(spark, tables):
+    folder, put, postings, _ = tables
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    files = 16 * spark.sparkContext.defaultParallelism
+    put("postings", postings.limit(10 * files).repartition(files))
+    scan = materialised(spark, folder, "postings", "parts", lambda session: read_table(
+        session, folder, "postings").select(F.input_file_name().alias("file"), F.spark_partition_id().alias("task")))
+    assert scan.count() == 10 * files
+    assert max(r.n for r in scan.groupBy("task").agg(F.count_distinct("file").alias("n")).collect()) <= 4
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == size
+
+
 def test_merge_follows_changed_postings_and_lines(spark, tables, tmp_path):
     folder, put, postings, lines = tables
     put("postings", postings.limit(1000))
