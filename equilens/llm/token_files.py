@@ -35,11 +35,14 @@ _MARK = int.from_bytes(b"idarray1", "little")
 _HEAD = 8
 _STEP = 256  # every so many set bits have a stored place
 _SLICE = 1 << 22  # bytes of text that are encoded at a time
-_REMEMBERED, _SHORT = 300_000, 64  # pieces whose ids a process holds on to, and their most characters
+_REMEMBERED, _SHORT = 200_000, 64  # pieces after which those not met again are forgotten, and their most characters
 _RUN = 2000  # pieces
 _ONES = np.array([bin(b).count("1") for b in range(256)], np.uint8)
 _GRAPHIC = np.zeros(256, bool)
 _GRAPHIC[33:127] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[65:91] = _LETTER[97:123] = True
+_WORD, _LINE = " a", ".\n"  # what may stand before a piece that does not start with a space
 
 
 class AscendingIntegers:
@@ -135,8 +138,10 @@ class PieceEncoder:
     """Encodes columns of text with a byte-level tokenizer, each distinct piece once.
 
     Byte-level vocabularies never merge across a space that follows one
-    printed character and precedes another, so texts are cut there. Pieces
-    repeat a lot, and their ids joined are exactly the ids of the whole text.
+    printed character and precedes another, so texts are cut there. Nor do they
+    merge a word with a comma or full stop that white space follows, or a full
+    stop and line feed with the next word. Pieces repeat a lot, and their ids
+    joined are exactly the ids of the whole text.
     """
 
     def __init__(self, settings: str):
@@ -144,14 +149,15 @@ class PieceEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_str(settings), {}
+        self.tokenizer, self.known, self.older = Tokenizer.from_str(settings), {}, {}
         self.tokenizer.no_truncation(), self.tokenizer.no_padding()
         names = self.tokenizer.get_vocab()  # has one character per byte
         self.bytes = np.zeros(max(names.values()) + 1, np.int64)
         self.bytes[list(names.values())] = [len(name) for name in names]
 
     def _learn(self, pieces: list[str]) -> None:
-        """Add ids of pieces to `known`. They may follow one another in a text, so long runs are encoded at once."""
+        """Add ids of pieces to `known`. They may follow one another, or a word, in a text, so long runs are encoded at once."""
+        pieces = [x for p in pieces for x in ((p,) if p[0] == " " else (_WORD, p) if p[0] in ",." else (_WORD, _LINE, p))]
         runs = ["".join(pieces[k : k + _RUN]) for k in range(0, len(pieces), _RUN)]
         ids = np.concatenate([np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)])
         ends = np.cumsum([len(p) if p.isascii() else len(p.encode()) for p in pieces])
@@ -161,9 +167,14 @@ class PieceEncoder:
 
     def _ids(self, pieces: list[str], inner: np.ndarray) -> list[bytes]:
         if len(self.known) > _REMEMBERED:
-            self.known.clear()
-        found = list(map(self.known.get, pieces))
-        new = [i for i, x in enumerate(found) if x is None]
+            self.known, self.older = {}, self.known
+        found, new = list(map(self.known.get, pieces)), []
+        for i in [i for i, x in enumerate(found) if x is None]:
+            found[i] = self.older.get(pieces[i])
+            if found[i] is None:
+                new.append(i)
+            else:
+                self.known[pieces[i]] = found[i]
         joined = [pieces[i] for i in new if inner[i]]
         alone = [pieces[i] for i in new if not inner[i]]
         if joined:
@@ -182,8 +193,12 @@ class PieceEncoder:
             western = (data[space - 2] == 0xC3) & (data[space - 1] >= 0x80)  # the letters from U+00C0 on
             after = data[space + 1]
             cuts = space[(_GRAPHIC[data[space - 1]] | western) & (_GRAPHIC[after] | (after == 0xC3))]
+            stop = np.flatnonzero((data[1:-1] == 44) | (data[1:-1] == 46)) + 1
+            stop = stop[_LETTER[data[stop - 1]] & ((data[stop + 1] == 32) | (data[stop + 1] == 10))]
+            line = stop[(data[stop] == 46) & (data[stop + 1] == 10)] + 2
+            line = line[line < len(data)]
             edge = np.zeros(len(data) + 1, np.uint8)
-            edge[cuts] = 1
+            edge[cuts] = edge[stop] = edge[line[_LETTER[data[line]]]] = 1
             edge[at] = 2
             edges = np.flatnonzero(edge)
             texts = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])

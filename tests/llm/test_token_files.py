@@ -5,10 +5,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from equilens.llm import token_files
-from equilens.llm.token_files import AscendingIntegers, TokenFile
+from equilens.llm.token_files import AscendingIntegers, PieceEncoder, TokenFile
 
 ODD = [None, "", " ", "  two  spaces ", "it's é à là <|endoftext|> end", "中文 字　x   y", "a" * 5000, "word " * 3000, "tab\t \n x", "don't 's 12 a1 !! ?", "É é"]
 
@@ -63,3 +64,20 @@ def test_repeated_ids_follow_one_another_and_no_rows_give_no_documents(spark, tm
     assert sorted(tuple(r)[:3] for r in token_files.document_index(spark, str(tmp_path / "some")).collect()) == [(0, 0, 2), (1, 2, 2), (1, 4, 2), (1, 6, 2)]
     token_files.write_token_files(docs.limit(0), str(tmp_path / "none"))
     assert token_files.document_index(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_pieces_joined_are_the_ids_of_the_text(tokenizer):
+    pick = random.Random(5)
+    texts = ["".join(pick.choices([" ", "\n", ".", ",", "'s", "an", "B", "7", "é", "(", " the", ", ", ".\n", ". "], k=40)) for _ in range(3000)]
+    found = [ids[a:b].tolist() for _, ids, ends in PieceEncoder(tokenizer.to_str()).encode(pa.array(texts)) for a, b in zip([0, *ends], ends)]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_a_word_is_encoded_once_whatever_follows_it(tokenizer, monkeypatch):
+    monkeypatch.setattr(token_files, "_REMEMBERED", 20)
+    encoder, learnt = PieceEncoder(tokenizer.to_str()), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda pieces: (learnt.extend(pieces), learn(pieces)))
+    for k in range(40):
+        list(encoder.encode(pa.array([f"So the river, a river. The river x{k} y{k} ran.\nRiver, river and end"])))
+    assert learnt.count(" river") == 1 and not {" river,", " river."} & set(learnt)
