@@ -117,7 +117,8 @@ def _count(docs: DataFrame, read) -> DataFrame:
             key, n = _totals(keys, counts)
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["gram", "n"])
 
-    return docs.mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    total = docs.mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    return total.sortWithinPartitions("gram")  # neighbours share most of their bytes, which then compress, here and in later shuffles
 
 
 def _most_frequent(table: DataFrame, times: dict[int, int], most: int) -> tuple[np.ndarray, np.ndarray]:
