@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from equilens.functions.exact import percent
+from equilens.jobs import common
 from equilens.jobs.common import materialised
 from equilens.jobs.deliveries import merge_posting_lines, stream_posting_lines
 from equilens.jobs.diplomacy import posting_dedup_counts
@@ -51,6 +52,24 @@ def test_cleaning_tasks_scan_few_files(spark, tables):
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == size
 
 
+def test_cleaning_has_more_partitions_for_more_rows(spark, tables, monkeypatch):
+    folder, put, _, _ = tables
+    monkeypatch.setattr(common, "DISTINCT_ROWS", 100)
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    before, parts = spark.conf.get(merge), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set(merge, "false")  # these partitions are so small that Spark would merge them
+    try:
+        for rows in (1000, 6000):
+            put("postings", spark.range(rows).select(F.col("id").cast("int").alias("country_code_sender")))
+            clean = materialised(spark, folder, "postings", "distinct", lambda session: read_table(
+                session, folder, "postings").select("country_code_sender").distinct().withColumn("task", F.spark_partition_id()))
+            assert clean.count() == rows
+            assert max(r["count"] for r in clean.groupBy("task").count().collect()) <= 200
+    finally:
+        spark.conf.set(merge, before)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == parts
+
+
 def test_merge_follows_changed_postings_and_lines(spark, tables, tmp_path):
     folder, put, postings, lines = tables
     put("postings", postings.limit(1000))
