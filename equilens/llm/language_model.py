@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equilens.llm.shared import corpus_sum, written
+from equilens.llm.shared import KeyedTable, corpus_sum
 from equilens.llm.tokens import Words, mix, words
 
 BITS = 20  # of a class
@@ -118,7 +118,7 @@ def _count(docs: DataFrame, read) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["gram", "n"])
 
     total = docs.mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-    return total.sortWithinPartitions("gram")  # neighbours share most of their bytes, which then compress, here and in later shuffles
+    return total.sortWithinPartitions("gram")  # neighbours share most of their bytes, which then compress
 
 
 def _most_frequent(table: DataFrame, times: dict[int, int], most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -184,31 +184,35 @@ def train(docs: DataFrame) -> Katz:
         for found in words(column):
             yield np.concatenate([word_keys(found.hash), np.full(found.n_rows, WORD)])
 
-    single = written(_count(docs, read_words), "words")
-    times = _histogram(single)
-    tokens, distinct = sum(c * n for c, n in times.items()), sum(times.values())
-    held = _most_frequent(single, times, SHARED - 1)
-    classes = held[0][held[0] != WORD]
-    discounts = Discounts.fit(times)
-    kept = sum(n * float(discounts.of(np.array([c]))[0]) for c, n in times.items())
-    left = max(tokens - kept, 0.5)
-    unseen, scale = left / (left + kept) / SHARED, 1 / (left + kept)
-    shared = docs.sparkSession.sparkContext.broadcast(classes)
-
-    def read_pairs(column: pa.Array) -> Iterator[np.ndarray]:
-        for found in words(column):
-            yield pairs(found, _classes(shared.value, word_keys(found.hash)))[1].astype(np.uint64)
-
-    double = written(_count(docs, read_pairs), "pairs")
-    pair_times = _histogram(double)
-    pair_discounts = Discounts.fit(pair_times)
+    with KeyedTable(docs.sparkSession, "counts", "gram bigint, n bigint", "gram") as counts:
+        counts.add(_count(docs, read_words))
+        single = counts.read().where(F.col("gram") >= int(WORD))
+        times = _histogram(single)
+        tokens, distinct = sum(c * n for c, n in times.items()), sum(times.values())
+        held = _most_frequent(single, times, SHARED - 1)
+        classes = held[0][held[0] != WORD]
+        discounts = Discounts.fit(times)
+        kept = sum(n * float(discounts.of(np.array([c]))[0]) for c, n in times.items())
+        left = max(tokens - kept, 0.5)
+        unseen, scale = left / (left + kept) / SHARED, 1 / (left + kept)
+        shared = docs.sparkSession.sparkContext.broadcast(classes)
+
+        def read_pairs(column: pa.Array) -> Iterator[np.ndarray]:
+            for found in words(column):
+                yield pairs(found, _classes(shared.value, word_keys(found.hash)))[1].astype(np.uint64)
+
+        counts.add(_count(docs, read_pairs))
+        table = counts.read()
+        double = table.where(F.col("gram") < int(WORD))
+        pair_times = _histogram(double)
+        pair_discounts = Discounts.fit(pair_times)
 
     count, share = _class_sums(single, distinct, lambda gram, n: (_classes(shared.value, gram.view(np.uint64)), n, discounts.of(n) * scale))
     share[SHARED:] += unseen
     shares = docs.sparkSession.sparkContext.broadcast(share)
     seen, covered = _class_sums(double, sum(pair_times.values()), lambda gram, n: (gram >> BITS, pair_discounts.of(n), shares.value[gram & CLASSES - 1]))
     seen_log, backoff_log = context_weights(count, seen, covered)
-    return Katz(single.unionByName(double), tokens, distinct, int(count[EDGE]), discounts, pair_discounts, held, _most_frequent(double, pair_times, HELD_PAIRS), classes, share, unseen, scale, seen_log, backoff_log)
+    return Katz(table, tokens, distinct, int(count[EDGE]), discounts, pair_discounts, held, _most_frequent(double, pair_times, HELD_PAIRS), classes, share, unseen, scale, seen_log, backoff_log)
 
 
 def context_weights(count: np.ndarray, seen: np.ndarray, covered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
