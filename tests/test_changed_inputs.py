@@ -70,6 +70,33 @@ def test_cleaning_has_more_partitions_for_more_rows(spark, tables, monkeypatch):
     assert spark.conf.get("spark.sql.shuffle.partitions") == parts
 
 
+def test_cleaning_holds_few_rows_of_a_large_row_group(spark, tables, monkeypatch):
+    folder, put, _, _ = tables
+    monkeypatch.setattr(common, "DISTINCT_ROWS", 500)
+    ids = spark.range(6000).select(F.when(F.col("id") > 0, F.col("id")).cast("int").alias("country_code_sender"))
+    put("postings", ids.union(ids.limit(2000)).coalesce(1))
+    held, frame, distinct = [], type(ids), type(ids).distinct
+
+    def watched(df):
+        held.extend(r["count"] for r in distinct(df).groupBy().count().collect())
+        return distinct(df)
+
+    monkeypatch.setattr(frame, "distinct", watched)
+    clean = common.clean_postings(spark, folder)
+    assert sorted(r[0] or 0 for r in clean.select("country_code_sender").collect()) == list(range(6000))
+    assert sum(held) == 6000 and max(held) <= 1200
+
+
+def test_cleaning_reads_repeated_rows_once(spark, tables, monkeypatch):
+    folder, put, _, _ = tables
+    monkeypatch.setattr(common, "DISTINCT_ROWS", 500)
+    put("postings", spark.range(6000).select((F.col("id") % 7).cast("int").alias("country_code_sender")).coalesce(1))
+    calls, frame, distinct = [], type(spark.range(0)), type(spark.range(0)).distinct
+    monkeypatch.setattr(frame, "distinct", lambda df: calls.append(1) or distinct(df))
+    assert common.clean_postings(spark, folder).count() == 7
+    assert len(calls) == 1
+
+
 def test_merge_follows_changed_postings_and_lines(spark, tables, tmp_path):
     folder, put, postings, lines = tables
     put("postings", postings.limit(1000))
